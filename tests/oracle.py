@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -40,12 +42,17 @@ def run_sql(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float, Decimal)):
+        f = float(v)
+        if math.isnan(f):
             return None
-        return round(v, 6)
+        return round(f, 6)
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
