@@ -70,3 +70,27 @@ def top_per_group(
     w = Window.partitionBy(*partition).orderBy(*order)
     fn = F.rank() if keep_ties else F.row_number()
     return df.withColumn("_pos", fn.over(w)).filter(F.col("_pos") <= n).drop("_pos")
+
+
+def approx_distinct_by(
+    df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01, exact_below: int = 200
+) -> DataFrame:
+    """Distinct `value` count per group: a HyperLogLog++ estimate, made exact for small groups.
+
+    Sketches merge map-side, so large groups never shuffle their values. A
+    sketch's absolute error matters most for small counts, so groups whose
+    estimate is under `exact_below` are recounted exactly from their own rows
+    only. The result column is `approx_distinct` (double).
+    """
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("est"))
+    small = est.filter(F.col("est") < F.lit(exact_below)).select(*keys)
+    exact = (
+        df.select(*keys, value)
+        .join(small, list(keys), "left_semi")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(value).alias("exact"))
+    )
+    return est.join(exact, list(keys), "left").select(
+        *keys, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_distinct")
+    )
