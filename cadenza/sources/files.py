@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Exports carry whole seconds, the precision of the store's timestamps.
+WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 CSV_READ_OPTIONS = {
     "header": "true",
