@@ -169,12 +169,15 @@ def _typed(raw_col: str, dtype: T.DataType):
     return value, c.isNull() | value.isNotNull()
 
 
-def validate_rows(raw: DataFrame, schema: T.StructType, table: str) -> tuple[DataFrame, DataFrame]:
+def validate_rows(
+    raw: DataFrame, schema: T.StructType, table: str, carry: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Split text rows into typed accepted rows and rejected rows with a reason.
 
     A row is rejected if its field count was wrong (the CSV reader flags it as a
     corrupt record), if its first column is empty, or if a field does not read
-    as its declared type.
+    as its declared type. Columns named in `carry` (e.g. the source file) are
+    kept on rejected rows.
     """
     checks = []
     typed = []
@@ -195,6 +198,7 @@ def validate_rows(raw: DataFrame, schema: T.StructType, table: str) -> tuple[Dat
         F.col("_reason").alias("reason"),
         F.to_json(F.struct(*[F.col(f.name) for f in schema.fields])).alias("fields"),
         F.col("_corrupt_record").alias("raw_record"),
+        *carry,
     )
     return accepted, rejected
 

@@ -38,7 +38,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, buckets: int = 64) -> None:
     """Insert new keys of `batch` into `target` and replace stored rows of existing keys.
 
-    Rows of the batch that repeat a key are copies; one is kept.
+    Rows of the batch that repeat a key are copies; one is kept. A NULL key is a
+    key like any other (it replaces the stored NULL-key row).
     """
     ensure_checkpoint_dir(spark)
     incoming = _bucketed(batch.dropDuplicates([key]), key, buckets)
@@ -48,7 +49,10 @@ def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, b
         return
     stored = spark.read.parquet(target)
     touched = incoming.select(BUCKET).distinct()
-    kept = stored.join(touched, BUCKET, "left_semi").join(incoming.select(key), key, "left_anti")
+    keys = incoming.select(F.col(key).alias("_incoming_key"))
+    kept = stored.join(touched, BUCKET, "left_semi").join(
+        keys, stored[key].eqNullSafe(keys["_incoming_key"]), "left_anti"
+    )
     merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(target)
 
