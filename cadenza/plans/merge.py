@@ -35,17 +35,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName().startswith(BUCKET + "=") for s in fs.listStatus(p))
 
 
-def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, buckets: int = 64) -> None:
+def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, buckets: int = 32) -> None:
     """Insert new keys of `batch` into `target` and replace stored rows of existing keys.
 
     Rows of the batch that repeat a key are copies; one is kept. A NULL key is a
-    key like any other (it replaces the stored NULL-key row).
+    key like any other (it replaces the stored NULL-key row). `buckets` should
+    grow with the table (about one bucket per few hundred MB); it is fixed when
+    the table is first written.
     """
     ensure_checkpoint_dir(spark)
-    incoming = _bucketed(batch.dropDuplicates([key]), key, buckets)
+    # The batch is used three times below; materialise it once so that an
+    # expensive source (e.g. a streaming micro-batch) is computed only once.
+    incoming = _bucketed(batch.dropDuplicates([key]), key, buckets).checkpoint(eager=True)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not _exists(spark, target):
-        incoming.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(target)
+        incoming.repartition(BUCKET).write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(target)
         return
     stored = spark.read.parquet(target)
     touched = incoming.select(BUCKET).distinct()
@@ -53,7 +57,9 @@ def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, b
     kept = stored.join(touched, BUCKET, "left_semi").join(
         keys, stored[key].eqNullSafe(keys["_incoming_key"]), "left_anti"
     )
-    merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
+    # One task per bucket writes one file per bucket, instead of every task
+    # writing a small file into every bucket it holds rows for.
+    merged = kept.unionByName(incoming.select(*stored.columns)).repartition(BUCKET).checkpoint(eager=True)
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(target)
 
 
