@@ -64,21 +64,19 @@ def foreign_key_check(child: DataFrame, column: str, parent: DataFrame, key: str
     """checked, NULL, orphan rows and orphan keys of one foreign key, as one row.
 
     Child values are counted per distinct value first (a map-side combine), so a
-    hot key is one row before the anti-join against the parent keys.
+    hot key is one row before it meets the parent keys; one aggregation then
+    yields all four counts.
     """
     per_value = child.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
     parent_keys = parent.select(F.col(key).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    orphans = per_value.filter(F.col("v").isNotNull()).join(parent_keys, "v", "left_anti")
-    totals = per_value.agg(
+    marked = per_value.join(parent_keys.withColumn("found", F.lit(True)), "v", "left")
+    orphan = F.col("v").isNotNull() & F.col("found").isNull()
+    return marked.agg(
         F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("checked_rows"),
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
-    )
-    orphan_totals = orphans.agg(
-        F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
-    )
-    # Two single-row aggregates, joined on a shared constant label.
-    label = F.lit(column).alias("child_column")
-    return totals.select(label, "*").join(orphan_totals.select(label, "*"), "child_column")
+        F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+    ).select(F.lit(column).alias("child_column"), "*")
 
 
 def referential_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -122,19 +120,23 @@ def referential_integrity_report_job(spark: SparkSession, base_dir: str) -> Data
 
 
 def duplicate_summary(name: str, df: DataFrame) -> DataFrame:
-    """Rows, distinct rows, repeats and distinct first-column values of one table, as one row."""
+    """Rows, distinct rows, repeats and distinct first-column values of one table, as one row.
+
+    Rows are grouped on all columns (NULLs equal), which combines repeats
+    map-side; one aggregation over the groups gives every count.
+    """
     key = df.columns[0]
-    label = F.lit(name).alias("table_name")
-    rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("row_count"))
-    distinct = df.distinct().groupBy(label).agg(
-        F.count(F.lit(1)).alias("distinct_rows"), F.count_distinct(F.col(key)).alias("distinct_keys")
-    )
-    return rows.join(distinct, "table_name", "left").select(
-        "table_name",
-        "row_count",
-        F.coalesce(F.col("distinct_rows"), F.lit(0)).alias("distinct_rows"),
-        (F.col("row_count") - F.coalesce(F.col("distinct_rows"), F.lit(0))).alias("repeated_rows"),
-        F.coalesce(F.col("distinct_keys"), F.lit(0)).alias("distinct_keys"),
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.agg(
+        F.sum("_n").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct(F.col(key)).alias("distinct_keys"),
+    ).select(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.col("distinct_rows").cast("bigint"),
+        (F.coalesce(F.col("row_count"), F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
+        F.col("distinct_keys").cast("bigint"),
     )
 
 
