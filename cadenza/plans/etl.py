@@ -170,14 +170,19 @@ def _typed(raw_col: str, dtype: T.DataType):
 
 
 def validate_rows(
-    raw: DataFrame, schema: T.StructType, table: str, carry: Sequence[str] = ()
+    raw: DataFrame,
+    schema: T.StructType,
+    table: str,
+    carry: Sequence[str] = (),
+    required: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split text rows into typed accepted rows and rejected rows with a reason.
 
     A row is rejected if its field count was wrong (the CSV reader flags it as a
     corrupt record), if its first column is empty, or if a field does not read
-    as its declared type. Columns named in `carry` (e.g. the source file) are
-    kept on rejected rows.
+    as its declared type. `required` names the columns that must not be empty
+    (by default the first column). Columns named in `carry` (e.g. the source
+    file) are kept on rejected rows.
     """
     checks = []
     typed = []
@@ -185,10 +190,10 @@ def validate_rows(
         value, ok = _typed(field.name, field.dataType)
         typed.append(value.alias(field.name))
         checks.append(F.when(~ok, F.lit(f"bad {field.name}")))
-    key = schema.fields[0].name
+    needed = list(required) if required is not None else [schema.fields[0].name]
     reason = F.coalesce(
         F.when(F.col("_corrupt_record").isNotNull(), F.lit("wrong number of fields")),
-        F.when(F.col(key).isNull(), F.lit(f"missing {key}")),
+        *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in needed],
         *checks,
     )
     marked = raw.withColumn("_reason", reason)

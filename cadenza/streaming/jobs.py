@@ -236,6 +236,10 @@ def csv_line_stream(spark: SparkSession, watch_dir: str, max_files_per_trigger:
     return reader.csv(watch_dir).withColumn("source_file", F.input_file_name())
 
 
+# Columns an arriving invoice line must carry to be accepted.
+REQUIRED_LINE_COLUMNS = ("InvoiceLineId", "InvoiceId", "TrackId")
+
+
 def stream_ingest_invoice_lines(
     lines_text: DataFrame,
     target: str,
@@ -252,7 +256,9 @@ def stream_ingest_invoice_lines(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint(eager=True)
-        accepted, rejected = validate_rows(rows, INVOICE_LINES, "invoice_lines", carry=["source_file"])
+        accepted, rejected = validate_rows(
+            rows, INVOICE_LINES, "invoice_lines", carry=["source_file"], required=REQUIRED_LINE_COLUMNS
+        )
         accepted.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
         rejected.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
 
