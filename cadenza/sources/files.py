@@ -116,3 +116,8 @@ def list_subfolders(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
         if status.isDirectory() and not name.startswith(("_", ".")):
             found.append((name, status.getPath().toString()))
     return sorted(found)
+
+
+def csv_folder_scan(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Each *.csv entry directly in `folder` as its own table, every column text."""
+    return {name: csv_scan(spark, path) for name, path in list_csv_tables(spark, folder)}
