@@ -7,8 +7,6 @@ inside an otherwise declarative plan.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,18 +26,24 @@ def full_name(first: str | Column, last: str | Column) -> Column:
     return F.concat(f, F.lit(" "), l_)
 
 
-def _fold(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).lower().strip()
+def _make_fold_udf():
+    # Defined inside a function so that the Python workers receive the code
+    # itself and need nothing but the standard library and pandas.
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(lambda v: ud.normalize("NFC", v).lower().strip(), na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def _fold_udf(values: pd.Series) -> pd.Series:
-    return values.map(_fold, na_action="ignore")
+_FOLD_UDF = None
 
 
 def fold_text(col: str | Column) -> Column:
     """Unicode NFC, lower-cased, surrounding white space removed; NULL stays NULL."""
+    global _FOLD_UDF
+    if _FOLD_UDF is None:
+        _FOLD_UDF = _make_fold_udf()
     c = F.col(col) if isinstance(col, str) else col
-    return _fold_udf(c)
+    return _FOLD_UDF(c)

@@ -50,9 +50,12 @@ def approx_track_reach(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     track (kilobytes each, in every task) would cost more than the distinct
     (track, customer) pairs it summarises, and would be least accurate exactly
     where counts are small. The count is therefore exact: pairs are de-duplicated
-    map-side and shuffled once. Repeated lines and invoices only repeat pairs.
+    map-side and shuffled once. Both sides are reduced to distinct pairs before
+    the join, so re-delivered copies never multiply rows.
     """
-    matched = lines.select("InvoiceId", "TrackId").join(invoices.select("InvoiceId", "CustomerId"), "InvoiceId")
+    baskets = lines.select("InvoiceId", "TrackId").distinct()
+    owners = invoices.select("InvoiceId", "CustomerId").distinct()
+    matched = baskets.join(owners, "InvoiceId")
     return (
         matched.select("TrackId", "CustomerId")
         .distinct()

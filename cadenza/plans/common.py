@@ -5,9 +5,10 @@ first. The store promises that rows sharing a key column are copies, so each
 helper de-duplicates a narrow projection that still contains the key.
 
 Line facts are aggregated per track (or per invoice and track) before they meet
-any dimension: the aggregate is at most as large as the dimension, so the
-skewed hit track (about a tenth of all lines) is combined map-side instead of
-landing in one join partition.
+any dimension or invoice: the aggregate is at most as large as the dimension,
+so a hot track or a bulk invoice is combined map-side instead of landing in one
+join partition. No step repartitions by a business key on its own; shuffles are
+the planner's, which adaptive execution can split when a key is skewed.
 """
 
 from __future__ import annotations
@@ -24,15 +25,19 @@ def unique_lines(lines: DataFrame, *extra: str) -> DataFrame:
     return lines.select(*dict.fromkeys(cols)).distinct()
 
 
-def unique_lines_by_invoice(lines: DataFrame) -> DataFrame:
-    """Distinct lines, hash-partitioned by InvoiceId.
+def invoice_track_sales(lines: DataFrame) -> DataFrame:
+    """Per (InvoiceId, TrackId): exact revenue (NULL if every product is NULL) and line count.
 
-    Partitioning by InvoiceId satisfies the distribution that the de-duplication
-    needs (copies share every column, InvoiceId included), and a later join on
-    InvoiceId reuses it, so the largest table is shuffled once, not twice.
+    Lines are de-duplicated on a hash of all their columns (uniform, whatever the
+    invoice) and then combined per invoice and track, so even a bulk invoice
+    holding a large share of all lines is at most one row per track before it
+    meets its invoice.
     """
-    cols = ["InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity"]
-    return lines.select(*cols).repartition("InvoiceId").distinct()
+    return (
+        unique_lines(lines, "InvoiceId")
+        .groupBy("InvoiceId", "TrackId")
+        .agg(F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("line_count"))
+    )
 
 
 def unique_invoices(invoices: DataFrame, *cols: str) -> DataFrame:
@@ -72,6 +77,10 @@ def customer_spend(invoices: DataFrame) -> DataFrame:
 
 
 def lines_with_invoice(lines: DataFrame, invoices: DataFrame, *invoice_cols: str) -> DataFrame:
-    """Distinct lines joined to their distinct invoice; lines of unknown invoices drop."""
+    """Per (invoice, track) sales joined to their distinct invoice; lines of unknown invoices drop.
+
+    The join shuffles on InvoiceId as the planner requires it, so adaptive
+    execution can split a partition that one very large invoice makes skewed.
+    """
     inv = unique_invoices(invoices, *invoice_cols)
-    return unique_lines_by_invoice(lines).join(inv, "InvoiceId", "inner")
+    return invoice_track_sales(lines).join(inv, "InvoiceId", "inner")

@@ -121,26 +121,32 @@ def monthly_revenue_by_country_job(spark: SparkSession, base_dir: str) -> DataFr
 # ---------------------------------------------------------------- late_invoice_report
 
 
-def late_invoices(invoices: DataFrame, threshold_seconds: int = 86400, block_rows: int = 1_000_000) -> DataFrame:
+def late_invoices(
+    invoices: DataFrame, threshold_seconds: int = 86400, block_rows: int = 1_000_000, max_blocks: int = 10_000
+) -> DataFrame:
     """Invoices whose date is more than `threshold_seconds` before the latest date of an earlier id.
 
-    A running maximum in id order is computed in blocks of consecutive ids: each
-    block is one window partition (running maximum inside the block), and the
-    maximum of all earlier blocks comes from a small per-block table. No step
-    puts the whole table in one partition.
+    The running maximum in id order is computed in blocks of consecutive ids.
+    Block boundaries are approximate quantiles of the id, so every block holds
+    about the same number of invoices however the ids are spread. Inside a block
+    a window computes the running maximum; the maximum over all earlier blocks
+    comes from a per-block table of at most `max_blocks` rows, broadcast to the
+    blocks. No step puts the whole table in one partition.
     """
+    from pyspark.ml.feature import Bucketizer
+
     inv = unique_invoices(invoices, "InvoiceDate")
-    stats = inv.agg(F.min("InvoiceId"), F.max("InvoiceId"), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
-    if not n:
-        return inv.select(
-            F.col("InvoiceId").alias("invoice_id"),
-            F.col("InvoiceDate").alias("invoice_date"),
-            F.lit(None).cast("bigint").alias("lateness_seconds"),
-        ).limit(0)
-    blocks = max(1, math.ceil(n / block_rows))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    blocked = inv.withColumn("block", F.floor((F.col("InvoiceId") - F.lit(lo)) / F.lit(width)))
+    n = inv.count()
+    blocks = max(1, min(max_blocks, math.ceil(n / block_rows)))
+    if blocks > 1:
+        probs = [i / blocks for i in range(1, blocks)]
+        cuts = inv.agg(F.percentile_approx(F.col("InvoiceId").cast("double"), probs, 10 * blocks)).first()[0]
+        splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        blocked = Bucketizer(splits=splits, inputCol="id_value", outputCol="block").transform(
+            inv.withColumn("id_value", F.col("InvoiceId").cast("double"))
+        ).drop("id_value")
+    else:
+        blocked = inv.withColumn("block", F.lit(0.0))
 
     per_block = blocked.groupBy("block").agg(F.max("InvoiceDate").alias("block_max"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

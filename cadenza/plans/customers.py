@@ -71,7 +71,7 @@ def segment_genre_lines(
     per_customer_track = (
         lines_with_invoice(lines, invoices, "CustomerId")
         .groupBy("CustomerId", "TrackId")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("line_count").alias("lines"))
     )
     names = bounded_broadcast(genres.select("GenreId", F.col("Name").alias("genre_name")))
     return (

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.money import line_revenue, money, report_money
+from cadenza.functions.money import money, report_money
 from cadenza.functions.text import full_name
 from cadenza.operators.relational import bounded_broadcast, rank_within, top_k, top_per_group
 from cadenza.plans.common import (
@@ -417,13 +417,13 @@ def revenue_by_support_rep_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def country_track_sales(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per (BillingCountry, TrackId): exact revenue and line count.
 
-    Lines meet invoices on InvoiceId (uniform keys, one shuffle of the lines);
-    the result is combined per track before any track dimension is joined.
+    Lines are combined per (invoice, track) before they meet invoices, and per
+    (country, track) before any track dimension is joined.
     """
     return (
         lines_with_invoice(lines, invoices, "BillingCountry")
         .groupBy("BillingCountry", "TrackId")
-        .agg(F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("line_count"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count"))
     )
 
 

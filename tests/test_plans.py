@@ -43,11 +43,26 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<InvoiceId:bigint,BillingCountry:string,Total:decimal(18,2)>" in plan
 
 
-def test_lines_shuffle_once_before_invoice_join(spark, sf001):
+def test_no_repartition_by_business_key(spark, sf001):
+    # Shuffles stay the planner's own, which adaptive execution may split when a key is hot.
+    for job in (sales.genre_revenue_by_country_job, sales.top_artists_per_country_job, customers.segment_summary_job):
+        assert "REPARTITION_BY_COL" not in plan_of(job(spark, sf001))
+
+
+def test_lines_are_combined_per_invoice_and_track_before_the_invoice_join(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = plan_of(sales.genre_revenue_by_country_job(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # One exchange by InvoiceId for the lines (de-duplication and join share it), one for the invoices.
-    assert plan.count("Exchange hashpartitioning(InvoiceId") == 2
+    assert "keys=[InvoiceId#" in plan and "TrackId#" in plan
+    assert "Exchange hashpartitioning(InvoiceId#" in plan
+
+
+def test_late_invoices_with_small_blocks_match_one_block(spark, sf001):
+    from cadenza.plans import countries
+
+    invoices = spark.read.parquet(f"{sf001}/invoices.parquet")
+    one = countries.late_invoices(invoices)
+    many = countries.late_invoices(invoices, block_rows=700)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
