@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.pairs import top_cooccurring_pairs
 from cadenza.operators.relational import top_k
 from cadenza.plans.common import unique_invoices
 from cadenza.sources.store import read_tables
@@ -52,53 +51,15 @@ def track_reach_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
 # ---------------------------------------------------------------- track_copurchase_pairs
 
 
-def _pairs_within_invoices(baskets: DataFrame) -> DataFrame:
-    """Per pair a < b of tracks on one invoice: the number of invoices holding both."""
-    left = baskets.select("InvoiceId", F.col("TrackId").alias("track_a"))
-    right = baskets.select("InvoiceId", F.col("TrackId").alias("track_b"))
-    return (
-        left.join(right, "InvoiceId")
-        .filter(F.col("track_a") < F.col("track_b"))
-        .groupBy("track_a", "track_b")
-        .agg(F.count(F.lit(1)).alias("invoice_count"))
-    )
-
-
-def track_copurchase_pairs(lines: DataFrame, k: int = 100, seed_tracks: int | None = None) -> DataFrame:
+def track_copurchase_pairs(lines: DataFrame, k: int = 100) -> DataFrame:
     """The k track pairs found together on the most invoices; ties by track_a, then track_b.
 
-    Exact, without pairing every track of every basket:
-
-    1. support(t) = invoices holding track t (one grouped count).
-    2. Count the pairs among the few best-supported tracks only. The k-th largest
-       of these real counts is a lower bound L on the k-th largest count overall.
-    3. A pair counted on c invoices needs both tracks with support >= c, so only
-       tracks with support >= L can be in the answer. Pairs are formed among those
-       tracks alone, counted, and the top k taken.
-
-    Every invoice counts in step 3, bulk orders included; only tracks that cannot
-    reach the top k are left out of the pairing.
+    Exact: only tracks whose invoice count can reach the k-th best pair are
+    paired (see cadenza.operators.pairs). Every invoice counts, bulk orders
+    included; unknown tracks count as ids.
     """
-    baskets = lines.select("InvoiceId", "TrackId").distinct()
-    support = baskets.groupBy("TrackId").agg(F.count(F.lit(1)).alias("support"))
-
-    m = seed_tracks or max(8, math.ceil(math.sqrt(2 * k)) + 8)
-    seeds = top_k(support, [F.col("support").desc(), F.col("TrackId").asc()], m).select("TrackId")
-    seed_pairs = _pairs_within_invoices(baskets.join(F.broadcast(seeds), "TrackId"))
-    kth = (
-        top_k(seed_pairs, [F.col("invoice_count").desc()], k)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("invoice_count").alias("c"))
-        .first()
-    )
-    bound = int(kth["c"]) if kth["n"] == k and kth["c"] is not None else 1
-
-    candidates = support.filter(F.col("support") >= F.lit(bound)).select("TrackId")
-    pairs = _pairs_within_invoices(baskets.join(candidates, "TrackId")).filter(
-        F.col("invoice_count") >= F.lit(bound)
-    )
-    return top_k(
-        pairs, [F.col("invoice_count").desc(), F.col("track_a").asc(), F.col("track_b").asc()], k
-    ).select("track_a", "track_b", F.col("invoice_count").cast("bigint"))
+    best = top_cooccurring_pairs(lines, "InvoiceId", "TrackId", k, "track_a", "track_b")
+    return best.select("track_a", "track_b", F.col("pair_count").cast("bigint").alias("invoice_count"))
 
 
 TRACK_COPURCHASE_PAIRS_SQL = """

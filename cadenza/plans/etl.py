@@ -26,8 +26,16 @@ from cadenza.sources.files import (
     parquet_scan,
     parquet_sink,
 )
-from cadenza.sources.jdbc import db_list_tables, db_row_counts, db_table_scan, db_table_sink
-from cadenza.sources.store import read_table
+from cadenza.session import work_dir
+from cadenza.sources.jdbc import (
+    db_list_tables,
+    db_query_scan,
+    db_row_counts,
+    db_table_scan,
+    db_table_sink,
+    quote_identifier,
+)
+from cadenza.sources.store import read_table, read_tables
 
 MANIFEST = "table_name string, row_count bigint"
 
@@ -134,8 +142,6 @@ def db_partitioned_extract(
     properties: dict | None = None,
 ) -> DataFrame:
     """SELECT * over a table, read in parallel ranges of `partition_column`."""
-    from cadenza.sources.jdbc import db_query_scan, quote_identifier
-
     query = f"SELECT * FROM {quote_identifier(url, table)}"
     return db_query_scan(
         spark, url, query, quote_identifier(url, partition_column), lower_bound, upper_bound, num_partitions, properties
@@ -258,8 +264,6 @@ CSV_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM store_customers"
 
 
 def csv_export_roundtrip_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    from cadenza.session import work_dir
-
     path = out_dir or work_dir(spark, "csv_export_roundtrip", "store_customers")
     return csv_export_roundtrip(spark, read_table(spark, base_dir, "store_customers"), path, STORE_SCHEMAS["store_customers"])
 
@@ -383,7 +387,5 @@ SELECT billing_country, genre_name, CAST(ROUND(revenue, 2) AS DOUBLE) AS total_r
 
 
 def sql_over_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from cadenza.sources.store import read_tables
-
     tables = read_tables(spark, base_dir, *STORE_TABLES)
     return sql_over_tables(spark, tables, GENRE_LEADERS_QUERY, GENRE_LEADERS_VIEWS)

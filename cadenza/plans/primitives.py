@@ -61,11 +61,11 @@ RENAME_SQL = "SELECT ArtistId AS artist_id, Name AS artist_name FROM artists"
 
 
 def derive_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Invoice lines with their exact revenue added."""
-    return read_table(spark, base_dir, "invoice_lines").withColumn("revenue", line_revenue())
+    """Invoice lines with their exact revenue added (as decimal(38,2))."""
+    return read_table(spark, base_dir, "invoice_lines").withColumn("revenue", line_revenue().cast("decimal(38,2)"))
 
 
-DERIVE_SQL = "SELECT *, UnitPrice * Quantity AS revenue FROM invoice_lines"
+DERIVE_SQL = "SELECT *, CAST(UnitPrice * Quantity AS DECIMAL(38,2)) AS revenue FROM invoice_lines"
 
 
 def filter_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,7 +347,7 @@ def reaggregate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 REAGGREGATE_SQL = """
 WITH s AS (SELECT TrackId, COUNT(*) AS n FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY TrackId)
-SELECT t.GenreId, SUM(s.n) AS lines, COUNT(*) AS tracks, CAST(SUM(s.n) AS DOUBLE) / COUNT(*) AS lines_per_track
+SELECT t.GenreId, CAST(SUM(s.n) AS BIGINT) AS lines, COUNT(*) AS tracks, CAST(SUM(s.n) AS DOUBLE) / COUNT(*) AS lines_per_track
 FROM s JOIN tracks t ON t.TrackId = s.TrackId GROUP BY t.GenreId
 """
 

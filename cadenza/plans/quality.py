@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.money import line_revenue, money
 from cadenza.plans.common import unique_invoices, unique_lines
-from cadenza.schemas import FOREIGN_KEYS, STORE_TABLES
+from cadenza.schemas import FOREIGN_KEYS, STORE_SCHEMAS, STORE_TABLES
 from cadenza.sources.store import read_tables
 
 # ---------------------------------------------------------------- invoice_total_mismatch
@@ -157,8 +157,6 @@ SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS row_count,
 
 
 def _first_columns() -> dict[str, str]:
-    from cadenza.schemas import STORE_SCHEMAS
-
     return {name: schema.fields[0].name for name, schema in STORE_SCHEMAS.items()}
 
 
@@ -196,8 +194,6 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _null_sql() -> str:
-    from cadenza.schemas import STORE_SCHEMAS
-
     parts = []
     for name, schema in STORE_SCHEMAS.items():
         for field in schema.fields:

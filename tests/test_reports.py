@@ -37,6 +37,7 @@ CASES = [
     ("duplicate_customer_candidates", people.duplicate_customer_candidates_job, people.DUPLICATE_CUSTOMER_CANDIDATES_SQL, False),
     ("employee_hierarchy_levels", people.employee_hierarchy_levels_job, people.EMPLOYEE_HIERARCHY_LEVELS_SQL, False),
     ("employee_sales_rollup", people.employee_sales_rollup_job, people.EMPLOYEE_SALES_ROLLUP_SQL, False),
+    ("playlist_overlap", catalog.playlist_overlap_job, catalog.PLAYLIST_OVERLAP_SQL, True),
     ("customer_cohort_retention", trends.customer_cohort_retention_job, trends.CUSTOMER_COHORT_RETENTION_SQL, False),
     ("revenue_rollup_by_period", trends.revenue_rollup_by_period_job, trends.REVENUE_ROLLUP_BY_PERIOD_SQL, False),
 ]

@@ -90,3 +90,32 @@ def test_customer_upsert_stream(spark, scratch_dir):
     _land(c.filter("CustomerId = 2"), landing)
     streaming.run_to_end(streaming.stream_customer_upsert(streaming.customer_stream(spark, landing), out, cp))
     assert _multiset(streaming.read_result(spark, out)) == _multiset(c)
+
+
+def test_daily_revenue_closes_days_and_sets_late_invoices_aside(spark, scratch_dir):
+    import datetime
+
+    from cadenza.schemas import INVOICES
+
+    landing, cp, out = (os.path.join(scratch_dir, d) for d in ("land", "cp", "out"))
+    day = datetime.datetime(2024, 1, 1, 12, 0, 0)
+
+    def invoice(i, when):
+        return (i, 1, when, None, None, None, "Norway", None, None)
+
+    first = [invoice(i, day + datetime.timedelta(days=i - 1)) for i in range(1, 21)]  # Jan 1 .. Jan 20
+    second = [invoice(20 + i, day + datetime.timedelta(days=30 + i)) for i in range(1, 11)]  # Feb 1 .. Feb 10
+    second.append(invoice(99, day + datetime.timedelta(days=1)))  # dated Jan 2, arrives after Jan 20: late
+    for rows in (first, second):
+        df = spark.createDataFrame(rows, INVOICES).withColumn("Total", F.lit("1.00").cast("decimal(18,2)"))
+        _land(df, landing)
+        streaming.run_to_end(
+            streaming.stream_daily_revenue(streaming.invoice_stream(spark, landing), out, cp, delay_seconds=7 * 86400)
+        )
+    late = [r["InvoiceId"] for r in streaming.read_late_invoices(spark, out).collect()]
+    assert late == [99]
+    closed = sorted(r["day"].isoformat() for r in streaming.read_closed_days(spark, out).collect())
+    # The watermark ends at Feb 10 noon - 7 days: every day with an invoice up to Feb 2 is closed, once.
+    assert closed == [f"2024-01-{d:02d}" for d in range(1, 21)] + ["2024-02-01", "2024-02-02"]
+    totals = {r["day"].isoformat(): (r["invoice_count"], r["total_revenue"]) for r in streaming.read_closed_days(spark, out).collect()}
+    assert totals["2024-01-02"] == (1, 1.0)
