@@ -148,14 +148,15 @@ def late_invoices(
     else:
         blocked = inv.withColumn("block", F.lit(0.0))
 
-    per_block = blocked.groupBy("block").agg(F.max("InvoiceDate").alias("block_max"))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = per_block.select("block", F.max("block_max").over(earlier).alias("before_block"))
-
     inside = Window.partitionBy("block").orderBy("InvoiceId").rowsBetween(Window.unboundedPreceding, -1)
-    running = blocked.withColumn("before_row", F.max("InvoiceDate").over(inside)).join(
-        F.broadcast(before_block), "block"
-    )
+    running = blocked.withColumn("before_row", F.max("InvoiceDate").over(inside))
+    if blocks > 1:
+        per_block = blocked.groupBy("block").agg(F.max("InvoiceDate").alias("block_max"))
+        earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        before_block = per_block.select("block", F.max("block_max").over(earlier).alias("before_block"))
+        running = running.join(F.broadcast(before_block), "block")
+    else:
+        running = running.withColumn("before_block", F.lit(None).cast("timestamp_ntz"))
     latest_before = F.greatest(F.col("before_row"), F.col("before_block"))
     micros = F.expr("timestampdiff(MICROSECOND, InvoiceDate, latest_before)")
     return (

@@ -92,7 +92,7 @@ def test_kmeans_is_stable(spark, sf001):
     assert np.all(own <= d.min(axis=1) + 1e-9)
 
 
-def test_recommendations_exclude_bought_and_match_brute_force(spark, sf0001):
+def test_recommendations_exclude_bought_tracks(spark, sf0001):
     recs = learning.track_recommendations_job(spark, sf0001).toPandas()
     bought = run_sql(sf0001, """
         SELECT DISTINCT i.CustomerId AS c, l.TrackId AS t FROM invoice_lines l
@@ -102,11 +102,29 @@ def test_recommendations_exclude_bought_and_match_brute_force(spark, sf0001):
     assert recs.groupby("customer_id").size().max() <= 10
     known = set(run_sql(sf0001, "SELECT TrackId FROM tracks")["TrackId"])
     assert set(recs["track_id"]) <= known
-    n_tracks = len(set(bought["t"]))
-    per_customer = bought.groupby("c").size()
-    full = per_customer[per_customer <= n_tracks - 10].index
-    assert set(full) <= set(recs["customer_id"])
-    assert (recs[recs["customer_id"].isin(full)].groupby("customer_id").size() == 10).all()
+    assert set(recs["customer_id"]) <= set(bought["c"])
+
+
+def test_group_recommendations_match_brute_force(spark):
+    # Invented purchases: two taste groups, one heavy buyer, ties in popularity.
+    ratings = [(1, 10, 3.0), (1, 11, 1.0), (2, 10, 1.0), (2, 12, 2.0), (3, 13, 5.0),
+               (4, 13, 1.0), (4, 14, 1.0), (5, 10, 1.0), (5, 11, 1.0), (5, 12, 1.0), (5, 15, 1.0)]
+    groups = [(1, 0), (2, 0), (5, 0), (3, 1), (4, 1)]
+    r = spark.createDataFrame(ratings, "user int, item int, strength float")
+    m = spark.createDataFrame(groups, "user int, group int")
+    got = {(row["customer_id"], row["rank"]): row["track_id"] for row in learning.recommend_from_groups(r, m, 2).collect()}
+    group_of = dict(groups)
+    expected = {}
+    for user in group_of:
+        pop = {}
+        for u, item, s in ratings:
+            if group_of[u] == group_of[user]:
+                pop[item] = pop.get(item, 0) + s
+        order = sorted(pop, key=lambda i: (-pop[i], i))
+        mine = {i for u, i, _ in ratings if u == user}
+        for rank, item in enumerate([i for i in order if i not in mine][:2], start=1):
+            expected[(user, rank)] = item
+    assert got == expected
 
 
 def test_track_reach_matches_exact_sql(spark, base):
