@@ -9,7 +9,7 @@ Subpackages
 sources     reading and writing tables: Parquet, CSV, JDBC databases
 functions   column expressions: money, text, keyed hashing, binning
 operators   reusable relational steps: de-duplication, top-k, ranking, joins
-plans       the reports and pipelines, each with a DuckDB reference query
+plans       the reports and pipelines, each with an equivalent SQL statement checked in DuckDB
 streaming   Structured Streaming jobs over arriving invoices and lines
 """
 

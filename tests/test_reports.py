@@ -1,4 +1,4 @@
-"""Customer, catalogue, quality, country, basket and people reports against their reference SQL."""
+"""Customer, catalogue, quality, country, basket and people reports against their equivalent SQL."""
 
 import pytest
 
@@ -45,6 +45,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, job, sql, ordered):
+def test_matches_equivalent_sql(spark, request, which, name, job, sql, ordered):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), run_sql(base, sql), ordered=ordered)
