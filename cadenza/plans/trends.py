@@ -1,13 +1,13 @@
-"""Customer cohorts and revenue over calendar periods."""
+"""Customer cohorts, revenue over calendar periods and artists' quarterly trends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.money import money, report_money
-from cadenza.plans.common import unique_invoices
-from cadenza.sources.store import read_table
+from cadenza.plans.common import lines_with_invoice, unique_invoices
+from cadenza.sources.store import read_table, read_tables
 
 # ---------------------------------------------------------------- customer_cohort_retention
 
@@ -102,3 +102,56 @@ FROM i GROUP BY ROLLUP (BillingCountry, year, month)
 
 def revenue_rollup_by_period_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_rollup_by_period(read_table(spark, base_dir, "invoices"))
+
+
+# ---------------------------------------------------------------- artist_revenue_trend
+
+
+def artist_revenue_trend(
+    lines: DataFrame, invoices: DataFrame, tracks: DataFrame, albums: DataFrame, artists: DataFrame
+) -> DataFrame:
+    """Each artist's exact line revenue per calendar quarter of the invoice date, with
+    the change against the artist's previous quarter that had sales.
+
+    Lines are combined per (invoice, track), then per (quarter, track), before the
+    catalogue joins; the previous-quarter lookup is a window per artist.
+    """
+    per_track = (
+        lines_with_invoice(lines, invoices, "InvoiceDate")
+        .withColumn("quarter", F.trunc(F.col("InvoiceDate").cast("date"), "quarter"))
+        .groupBy("quarter", "TrackId")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    per_artist = (
+        per_track.join(tracks.select("TrackId", "AlbumId"), "TrackId")
+        .join(albums.select("AlbumId", "ArtistId"), "AlbumId")
+        .groupBy("ArtistId", "quarter")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(artists.select("ArtistId", F.col("Name").alias("artist_name")), "ArtistId")
+    )
+    previous = F.lag("revenue").over(Window.partitionBy("ArtistId").orderBy("quarter"))
+    return per_artist.select(
+        F.col("ArtistId").alias("artist_id"),
+        "artist_name",
+        "quarter",
+        report_money("revenue").alias("total_revenue"),
+        report_money(F.col("revenue") - previous).alias("change"),
+    )
+
+
+ARTIST_REVENUE_TREND_SQL = """
+WITH l AS (SELECT DISTINCT * FROM invoice_lines), i AS (SELECT DISTINCT InvoiceId, InvoiceDate FROM invoices),
+s AS (SELECT ar.ArtistId, ar.Name AS artist_name, CAST(date_trunc('quarter', i.InvoiceDate) AS DATE) AS quarter,
+             SUM(l.UnitPrice * l.Quantity) AS rev
+      FROM l JOIN i ON i.InvoiceId = l.InvoiceId JOIN tracks t ON t.TrackId = l.TrackId
+      JOIN albums al ON al.AlbumId = t.AlbumId JOIN artists ar ON ar.ArtistId = al.ArtistId
+      GROUP BY 1, 2, 3)
+SELECT ArtistId AS artist_id, artist_name, quarter, CAST(ROUND(rev, 2) AS DOUBLE) AS total_revenue,
+       CAST(ROUND(rev - LAG(rev) OVER (PARTITION BY ArtistId ORDER BY quarter), 2) AS DOUBLE) AS change
+FROM s
+"""
+
+
+def artist_revenue_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_tables(spark, base_dir, "invoice_lines", "invoices", "tracks", "albums", "artists")
+    return artist_revenue_trend(t["invoice_lines"], t["invoices"], t["tracks"], t["albums"], t["artists"])
