@@ -290,8 +290,9 @@ def stream_daily_revenue(
     The watermark of batch b is the latest InvoiceDate seen before b minus
     `delay_seconds`. Within a batch, an invoice dated before the watermark is
     late: it is set aside in `out_dir/late`, never added to a closed day. Other
-    invoices add to per-day partial sums (`out_dir/open`, partitioned by day so
-    closing a day reads only that day's partials). When the watermark
+    invoices add to per-day partial sums (`out_dir/open`, one small folder per
+    batch: partitioning them by day would write a folder per day and batch).
+    When the watermark
     moves past the end of a day, the day's partials are summed once into
     `out_dir/closed`. Every output folder is named by batch id and replaced on
     replay, so restarts neither lose nor double-count an invoice.
@@ -325,7 +326,7 @@ def stream_daily_revenue(
         partials = on_time.groupBy("day", F.col("BillingCountry").alias("billing_country")).agg(
             F.count(F.lit(1)).alias("invoice_count"), F.sum(money("Total")).alias("exact")
         )
-        partials.write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_dir, "open", f"batch={batch_id}"))
+        partials.write.mode("overwrite").parquet(os.path.join(out_dir, "open", f"batch={batch_id}"))
         latest = rows.agg(F.max("InvoiceDate").alias("latest")).first()[0]
         now = max([t for t in (before, latest) if t is not None], default=None)
         spark.createDataFrame([(now,)], "latest timestamp_ntz").write.mode("overwrite").parquet(
