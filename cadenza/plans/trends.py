@@ -155,3 +155,63 @@ FROM s
 def artist_revenue_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_tables(spark, base_dir, "invoice_lines", "invoices", "tracks", "albums", "artists")
     return artist_revenue_trend(t["invoice_lines"], t["invoices"], t["tracks"], t["albums"], t["artists"])
+
+
+# ---------------------------------------------------------------- customer_churn_risk
+
+
+def customer_churn_risk(invoices: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Customers whose silence since their last invoice is far beyond their usual gap.
+
+    A customer's usual gap is the mean time between its invoices,
+    (last - first) / (invoices - 1), which needs only per-customer aggregates
+    (no window over a customer's invoices, so a heavy buyer is one partial
+    aggregate per task). Silence is measured up to the latest invoice date of
+    the whole table. Customers with at least two invoices whose silence exceeds
+    `factor` times their usual gap are returned, longest relative silence first.
+    """
+    inv = unique_invoices(invoices, "CustomerId", "InvoiceDate")
+    per_customer = inv.groupBy("CustomerId").agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.min("InvoiceDate").alias("first_invoice"),
+        F.max("InvoiceDate").alias("last_invoice"),
+    )
+    as_of = inv.agg(F.max("InvoiceDate")).first()[0]
+    if as_of is None:
+        return spark_empty_churn(invoices)
+    span = F.expr("timestampdiff(SECOND, first_invoice, last_invoice)")
+    silence = F.expr(f"timestampdiff(SECOND, last_invoice, TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}')")
+    scored = per_customer.filter(F.col("invoice_count") >= 2).select(
+        F.col("CustomerId").alias("customer_id"),
+        "invoice_count",
+        "last_invoice",
+        (span / (F.col("invoice_count") - 1) / F.lit(86400.0)).alias("usual_gap_days"),
+        (silence / F.lit(86400.0)).alias("silent_days"),
+    )
+    return scored.filter(
+        (F.col("usual_gap_days") > 0) & (F.col("silent_days") > F.lit(factor) * F.col("usual_gap_days"))
+    ).orderBy((F.col("silent_days") / F.col("usual_gap_days")).desc(), F.col("customer_id"))
+
+
+def spark_empty_churn(invoices: DataFrame) -> DataFrame:
+    """The result shape of customer_churn_risk, with no rows (for an empty invoice table)."""
+    return invoices.sparkSession.createDataFrame(
+        [], "customer_id bigint, invoice_count bigint, last_invoice timestamp_ntz, usual_gap_days double, silent_days double"
+    )
+
+
+CUSTOMER_CHURN_RISK_SQL = """
+WITH i AS (SELECT DISTINCT CustomerId, InvoiceId, InvoiceDate FROM invoices),
+a AS (SELECT MAX(InvoiceDate) AS as_of FROM i),
+c AS (SELECT CustomerId, COUNT(*) AS invoice_count, MIN(InvoiceDate) AS f, MAX(InvoiceDate) AS l FROM i GROUP BY CustomerId),
+s AS (SELECT CustomerId AS customer_id, invoice_count, l AS last_invoice,
+             date_diff('second', f, l) / (invoice_count - 1) / 86400.0 AS usual_gap_days,
+             date_diff('second', l, (SELECT as_of FROM a)) / 86400.0 AS silent_days
+      FROM c WHERE invoice_count >= 2)
+SELECT * FROM s WHERE usual_gap_days > 0 AND silent_days > 3 * usual_gap_days
+ORDER BY silent_days / usual_gap_days DESC, customer_id
+"""
+
+
+def customer_churn_risk_job(spark: SparkSession, base_dir: str, factor: float = 3.0) -> DataFrame:
+    return customer_churn_risk(read_table(spark, base_dir, "invoices"), factor)
