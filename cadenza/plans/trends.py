@@ -178,7 +178,7 @@ def customer_churn_risk(invoices: DataFrame, factor: float = 3.0) -> DataFrame:
     )
     as_of = inv.agg(F.max("InvoiceDate")).first()[0]
     if as_of is None:
-        return spark_empty_churn(invoices)
+        return empty_churn_result(invoices)
     span = F.expr("timestampdiff(SECOND, first_invoice, last_invoice)")
     silence = F.expr(f"timestampdiff(SECOND, last_invoice, TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}')")
     scored = per_customer.filter(F.col("invoice_count") >= 2).select(
@@ -193,7 +193,7 @@ def customer_churn_risk(invoices: DataFrame, factor: float = 3.0) -> DataFrame:
     ).orderBy((F.col("silent_days") / F.col("usual_gap_days")).desc(), F.col("customer_id"))
 
 
-def spark_empty_churn(invoices: DataFrame) -> DataFrame:
+def empty_churn_result(invoices: DataFrame) -> DataFrame:
     """The result shape of customer_churn_risk, with no rows (for an empty invoice table)."""
     return invoices.sparkSession.createDataFrame(
         [], "customer_id bigint, invoice_count bigint, last_invoice timestamp_ntz, usual_gap_days double, silent_days double"
