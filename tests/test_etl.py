@@ -147,3 +147,32 @@ def test_sql_over_tables_with_view_chain(spark):
         ],
     )
     assert [tuple(r) for r in got.collect()] == [("Rock", 2), ("Folk", 1), ("Jazz", 1)]
+
+
+def test_inferred_csv_types_and_what_inference_loses(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "inv.csv")
+    with open(path, "w") as f:
+        f.write("InvoiceId,Total,InvoiceDate,PostalCode,City\n")
+        f.write("1,2.97,2021-01-01 00:45:28,0171,Oslo\n2,10.00,2021-01-02 10:00:00,2000,\"Rome, IT\"\n")
+    df = etl.infer_csv_types(spark, path)
+    types = dict(df.dtypes)
+    assert types["InvoiceId"] == "int" and types["Total"] == "double"
+    assert types["InvoiceDate"].startswith("timestamp")
+    assert types["PostalCode"] == "int"  # the leading zero of 0171 is lost, which declared schemas avoid
+    assert sorted(r["City"] for r in df.collect()) == ["Oslo", "Rome, IT"]
+    report = {r["column_name"]: r["inferred_type"] for r in etl.inferred_schema_report(df).collect()}
+    assert report["Total"] == "double"
+
+
+def test_csv_folder_scan_takes_only_csv_entries(spark, scratch_dir):
+    from cadenza.sources.files import csv_folder_scan
+
+    folder = os.path.join(scratch_dir, "folder")
+    os.makedirs(folder)
+    for name, body in (("a.csv", "x,y\n1,2\n3,4\n"), ("b.csv", "z\nq\n"), ("notes.txt", "ignore me\n")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    tables = csv_folder_scan(spark, folder)
+    assert sorted(tables) == ["a", "b"]
+    assert tables["a"].count() == 2 and tables["a"].columns == ["x", "y"]
+    assert dict(tables["b"].dtypes) == {"z": "string"}
