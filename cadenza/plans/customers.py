@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.binning import AGE_EDGES, AGE_LABELS, DEFAULT_CUTS, bin_intervals, spend_tier
@@ -83,6 +83,57 @@ def segment_genre_lines(
     )
 
 
+def genre_mix_by_segment_share(
+    invoices: DataFrame, lines: DataFrame, tracks: DataFrame, genres: DataFrame, cuts: Sequence = DEFAULT_CUTS
+) -> DataFrame:
+    """Each spend tier's genres with their exact line revenue and share of the tier's revenue.
+
+    Lines are combined per (customer, track) before meeting tiers and genres;
+    the share divides by the tier total with a window over the handful of
+    aggregated (tier, genre) rows of each tier. Genres with NULL revenue are left out.
+    """
+    per_customer_track = (
+        lines_with_invoice(lines, invoices, "CustomerId")
+        .groupBy("CustomerId", "TrackId")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    names = bounded_broadcast(genres.select("GenreId", F.col("Name").alias("genre_name")))
+    per_tier_genre = (
+        per_customer_track.join(segments(invoices, cuts).select("CustomerId", "segment"), "CustomerId")
+        .join(tracks.select("TrackId", "GenreId"), "TrackId")
+        .join(names, "GenreId")
+        .groupBy("segment", "genre_name")
+        .agg(F.sum("revenue").alias("revenue"))
+        .filter(F.col("revenue").isNotNull())
+    )
+    tier_total = F.sum("revenue").over(Window.partitionBy("segment"))
+    return per_tier_genre.select(
+        "segment",
+        "genre_name",
+        report_money("revenue").alias("total_revenue"),
+        (F.col("revenue").cast("double") / tier_total.cast("double")).alias("share"),
+    )
+
+
+GENRE_MIX_BY_SEGMENT_SHARE_SQL = """
+WITH i AS (SELECT DISTINCT * FROM invoices), l AS (SELECT DISTINCT * FROM invoice_lines),
+s AS (SELECT CustomerId, SUM(Total) AS spend FROM i GROUP BY CustomerId),
+seg AS (SELECT CustomerId, CASE WHEN spend < 20 THEN 'Low' WHEN spend < 40 THEN 'Medium' ELSE 'High' END AS segment FROM s),
+g AS (SELECT seg.segment, gn.Name AS genre_name, SUM(l.UnitPrice * l.Quantity) AS rev
+      FROM l JOIN i ON i.InvoiceId = l.InvoiceId JOIN seg ON seg.CustomerId = i.CustomerId
+      JOIN tracks t ON t.TrackId = l.TrackId JOIN genres gn ON gn.GenreId = t.GenreId
+      GROUP BY seg.segment, gn.Name)
+SELECT segment, genre_name, CAST(ROUND(rev, 2) AS DOUBLE) AS total_revenue,
+       CAST(rev AS DOUBLE) / CAST(SUM(rev) OVER (PARTITION BY segment) AS DOUBLE) AS share
+FROM g WHERE rev IS NOT NULL
+"""
+
+
+def genre_mix_by_segment_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _segment_tables(spark, base_dir)
+    return genre_mix_by_segment_share(t["invoices"], t["invoice_lines"], t["tracks"], t["genres"])
+
+
 def segment_genre_counts(
     invoices: DataFrame, lines: DataFrame, tracks: DataFrame, genres: DataFrame, cuts: Sequence = DEFAULT_CUTS
 ) -> DataFrame:

@@ -38,6 +38,7 @@ CASES = [
     ("employee_hierarchy_levels", people.employee_hierarchy_levels_job, people.EMPLOYEE_HIERARCHY_LEVELS_SQL, False),
     ("employee_sales_rollup", people.employee_sales_rollup_job, people.EMPLOYEE_SALES_ROLLUP_SQL, False),
     ("playlist_overlap", catalog.playlist_overlap_job, catalog.PLAYLIST_OVERLAP_SQL, True),
+    ("genre_mix_by_segment_share", customers.genre_mix_by_segment_share_job, customers.GENRE_MIX_BY_SEGMENT_SHARE_SQL, False),
     ("customer_churn_risk", trends.customer_churn_risk_job, trends.CUSTOMER_CHURN_RISK_SQL, True),
     ("artist_revenue_trend", trends.artist_revenue_trend_job, trends.ARTIST_REVENUE_TREND_SQL, False),
     ("customer_cohort_retention", trends.customer_cohort_retention_job, trends.CUSTOMER_COHORT_RETENTION_SQL, False),
