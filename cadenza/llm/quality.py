@@ -57,7 +57,7 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, passes: int, alpha: float,
 
 def fit(
     docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = 20_000, shares: int = 8,
-    passes: int = 3, alpha: float = 1.0, beta: float = 1.0, l1: float = 0.05, l2: float = 0.1,
+    passes: int = 3, alpha: float = 15.0, beta: float = 1.0, l1: float = 0.05, l2: float = 0.0,
 ) -> np.ndarray:
     """Learn from up to about `max_examples` labelled rows of `docs`, dealt to `shares` tasks.
 

@@ -1,9 +1,9 @@
 """Allowing or blocking pages by their URL, with trust spread over the links between hosts.
 
 Rules name a host and the beginning of a path and hold for all subdomains; the longest that
-fits a URL decides. For URLs that no rule fits, their host decides. Hosts are seeds as far as
-rules decide their pages: the allowed share is trust and the blocked share distrust. Trust
-follows links, as in personalised PageRank: who is linked from trusted hosts is trusted.
+fits a URL decides. For URLs that no rule fits, their host decides. Hosts of whose pages the
+rules allow more than half are trusted seeds, those of which they block more than half are
+blocked seeds. Trust follows links, as in personalised PageRank: who is linked from trusted hosts is trusted.
 Distrust runs against them: who links to blocked hosts is distrusted. A host whose distrust
 exceeds its trust by more than a threshold is blocked.
 
@@ -91,7 +91,7 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, precision:
     return scores.groupBy("host").agg(*(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.05) -> DataFrame:
     """`page_id`, `host`, `path`, `rule` (null if none fits), `verdict`, and the host's `trust` and `distrust`.
 
     `pages` has `page_id`, `url` and `html`. URLs that are null or have no `://` have an empty host
@@ -100,9 +100,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> Da
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     counted = urls.groupBy("host", "path").agg(F.count("host").alias("pages"))
     ruled = stored(counted.join(fitting_rules(counted, rules), ["host", "path"], "left"), "ruled-urls")
-    share = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("pages")).otherwise(0)) / F.sum("pages")
+    pages_with = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("pages")).otherwise(0))
+    most = lambda verdict: (2 * pages_with(verdict) > F.sum("pages")).cast("double")
     links = host_links(pages)
-    seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    seeds = ruled.groupBy("host").agg(most("allow").alias("trust"), most("block").alias("distrust"))
     linked = stored(links, "links")
     others = linked.select(F.col("target").alias("host")).distinct().join(seeds, "host", "left_anti")
     hosts = spread(seeds.union(others.select("host", F.lit(0.0), F.lit(0.0))), linked)
@@ -113,4 +114,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> Da
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts on all pages under the crawl's present rules."""
-    return judge_urls(table(spark, folder, "pages"), spark.createDataFrame(RULES, "verdict string, host string, path string"))
+    rules = F.inline(F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in rule._asdict().items())) for rule in RULES)))
+    return judge_urls(table(spark, folder, "pages"), spark.range(1).select(rules))
