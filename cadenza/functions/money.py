@@ -40,5 +40,5 @@ def mean_half_up(total: str | Column, count: str | Column, scale: int = 2) -> Co
     t = F.col(total) if isinstance(total, str) else total
     n = F.col(count) if isinstance(count, str) else count
     unit = 10**scale
-    scaled = F.floor((F.lit(2 * unit) * t + n) / (F.lit(2) * n))
+    scaled = F.call_function("div", F.lit(2 * unit) * t + n, F.lit(2) * n)
     return (scaled.cast("decimal(38,0)") / F.lit(unit)).cast("double")

@@ -17,9 +17,9 @@ survive.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import keyed_index, pick_from_pool
@@ -46,6 +46,22 @@ def fill_from_pool(df: DataFrame, column: str, key: str, pool: Sequence[str], se
     return df.withColumn(column, F.coalesce(F.col(column), pick))
 
 
+def apply_if_present(df: DataFrame, cols: Sequence[str], rule: Callable[[Column], Column]) -> DataFrame:
+    """Apply `rule(column)` to each named column the table has; ignore the others."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: rule(F.col(c)) for c in present}) if present else df
+
+
+def cleaning_rules(key: str, pool: Sequence[str], seed: int) -> list[tuple[tuple[str, ...], Callable[[Column], Column]]]:
+    """(columns, rule) in the order in which the rules apply."""
+    placeholder = pick_from_pool(list(pool), keyed_index(key, len(pool), seed))
+    return [
+        (("Company",), lambda c: F.coalesce(c, placeholder)),
+        (("Email", "Country"), lambda c: F.coalesce(c, F.lit(UNKNOWN))),
+        (("FirstName", "LastName"), title_case),
+    ]
+
+
 def clean_table(
     df: DataFrame, pool: Sequence[str] = PLACEHOLDER_COMPANIES, seed: int = 42, key: str | None = None
 ) -> DataFrame:
@@ -54,17 +70,8 @@ def clean_table(
     The pool pick is keyed by CustomerId when present, else by `key`, else by
     the table's first column.
     """
-    cols = set(df.columns)
-    out = df.distinct()
-    if "Company" in cols:
-        hash_key = "CustomerId" if "CustomerId" in cols else (key or df.columns[0])
-        out = fill_from_pool(out, "Company", hash_key, pool, seed)
-    fill = [c for c in ("Email", "Country") if c in cols]
-    if fill:
-        out = out.fillna(UNKNOWN, subset=fill)
-    cased = {c: title_case(c) for c in ("FirstName", "LastName") if c in cols}
-    if cased:
-        out = out.withColumns(cased)
-    if "LastName" in cols:
-        out = out.orderBy(F.col("LastName").asc_nulls_first())
-    return out.select(*df.columns)
+    keys = [c for c in ("CustomerId", key, *df.columns[:1]) if c in df.columns]
+    cleaned = df.distinct()
+    for cols, rule in cleaning_rules(keys[0], pool, seed):
+        cleaned = apply_if_present(cleaned, cols, rule)
+    return cleaned.orderBy(F.asc_nulls_first("LastName")) if "LastName" in df.columns else cleaned

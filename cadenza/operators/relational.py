@@ -1,7 +1,7 @@
 """Relational building blocks shared by the reports.
 
 These carry decisions that matter at scale: de-duplicating on a narrow
-projection, broadcasting only sides whose size has been checked, keeping top-k
+projection, keeping top-k
 as an ordered limit (a per-partition top-k merge, not a global sort), and ranking
 inside groups with a total order so results never depend on partitioning.
 """
@@ -30,17 +30,6 @@ def dedup_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark `df` for broadcast only if it has at most `max_rows` rows.
-
-    The check runs a bounded count (it reads at most max_rows + 1 rows), so the
-    hint can never ship a table that grew beyond the bound; larger inputs are
-    left to the planner and adaptive execution.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in a total order; planned as TakeOrderedAndProject."""
     return df.orderBy(*order).limit(k)
@@ -70,27 +59,3 @@ def top_per_group(
     w = Window.partitionBy(*partition).orderBy(*order)
     fn = F.rank() if keep_ties else F.row_number()
     return df.withColumn("_pos", fn.over(w)).filter(F.col("_pos") <= n).drop("_pos")
-
-
-def approx_distinct_by(
-    df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Distinct `value` count per group: a HyperLogLog++ estimate, made exact for small groups.
-
-    Sketches merge map-side, so large groups never shuffle their values. A
-    sketch's absolute error matters most for small counts, so groups whose
-    estimate is under `exact_below` are recounted exactly from their own rows
-    only. The result column is `approx_distinct` (double).
-    """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("est"))
-    small = est.filter(F.col("est") < F.lit(exact_below)).select(*keys)
-    exact = (
-        df.select(*keys, value)
-        .join(small, list(keys), "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(value).alias("exact"))
-    )
-    return est.join(exact, list(keys), "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_distinct")
-    )

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.money import money
-from cadenza.operators.relational import approx_distinct_by
 from cadenza.plans.common import customer_spend, unique_customers, unique_invoices, unique_lines
 from cadenza.sources.store import read_table, read_tables
 
@@ -34,13 +33,15 @@ SPEND_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 def approx_buyers_by_country(customers: DataFrame, invoices: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per home country (NULL as 'Unknown')."""
-    buyers = invoices.select("CustomerId").distinct()
+    """Estimated distinct buying customers per home country (NULL as 'Unknown').
+
+    Sketches ignore repeats, so invoices are joined as they are, without removing copies first.
+    """
     home = unique_customers(customers, "Country").select(
         "CustomerId", F.coalesce(F.col("Country"), F.lit("Unknown")).alias("country")
     )
-    counted = approx_distinct_by(buyers.join(home, "CustomerId"), ["country"], "CustomerId", rsd)
-    return counted.withColumnRenamed("approx_distinct", "approx_buyers")
+    buyers = invoices.select("CustomerId").join(home, "CustomerId")
+    return buyers.groupBy("country").agg(F.approx_count_distinct("CustomerId", rsd).cast("double").alias("approx_buyers"))
 
 
 def approx_track_reach(lines: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ Facts arrive with re-delivered exact copies, so every report de-duplicates them
 first. The store promises that rows sharing a key column are copies, so each
 helper de-duplicates a narrow projection that still contains the key.
 
-Line facts are aggregated per track (or per invoice and track) before they meet
-any dimension or invoice: the aggregate is at most as large as the dimension,
-so a hot track or a bulk invoice is combined map-side instead of landing in one
-join partition. No step repartitions by a business key on its own; shuffles are
+Reports per track aggregate the lines before they meet any dimension, so a hot
+track is combined map-side. Reports that need the invoice join the distinct lines
+directly: few invoices repeat a track, so grouping first would only move all lines
+once more. No step repartitions by a business key on its own; shuffles are
 the planner's, which adaptive execution can split when a key is skewed.
 """
 
@@ -25,30 +25,15 @@ def unique_lines(lines: DataFrame, *extra: str) -> DataFrame:
     return lines.select(*dict.fromkeys(cols)).distinct()
 
 
-def invoice_track_sales(lines: DataFrame) -> DataFrame:
-    """Per (InvoiceId, TrackId): exact revenue (NULL if every product is NULL) and line count.
-
-    Lines are de-duplicated on a hash of all their columns (uniform, whatever the
-    invoice) and then combined per invoice and track, so even a bulk invoice
-    holding a large share of all lines is at most one row per track before it
-    meets its invoice.
-    """
-    return (
-        unique_lines(lines, "InvoiceId")
-        .groupBy("InvoiceId", "TrackId")
-        .agg(F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("line_count"))
-    )
-
-
 def unique_invoices(invoices: DataFrame, *cols: str) -> DataFrame:
     """Distinct invoices projected on InvoiceId and `cols`."""
     keep = ["InvoiceId", *[c for c in cols if c != "InvoiceId"]]
-    return invoices.select(*keep).dropDuplicates(["InvoiceId"])
+    return invoices.select(*keep).distinct()
 
 
 def unique_customers(customers: DataFrame, *cols: str) -> DataFrame:
     keep = ["CustomerId", *[c for c in cols if c != "CustomerId"]]
-    return customers.select(*keep).dropDuplicates(["CustomerId"])
+    return customers.select(*keep).distinct()
 
 
 def track_sales(lines: DataFrame) -> DataFrame:
@@ -77,10 +62,12 @@ def customer_spend(invoices: DataFrame) -> DataFrame:
 
 
 def lines_with_invoice(lines: DataFrame, invoices: DataFrame, *invoice_cols: str) -> DataFrame:
-    """Per (invoice, track) sales joined to their distinct invoice; lines of unknown invoices drop.
+    """Distinct lines (InvoiceId, TrackId, revenue, line_count = 1) with their invoice; lines of unknown invoices drop.
 
     The join shuffles on InvoiceId as the planner requires it, so adaptive
     execution can split a partition that one very large invoice makes skewed.
     """
-    inv = unique_invoices(invoices, *invoice_cols)
-    return invoice_track_sales(lines).join(inv, "InvoiceId", "inner")
+    sold = unique_lines(lines, "InvoiceId").select(
+        "InvoiceId", "TrackId", line_revenue().alias("revenue"), F.lit(1).cast("bigint").alias("line_count")
+    )
+    return sold.join(unique_invoices(invoices, *invoice_cols), "InvoiceId")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.binning import AGE_EDGES, AGE_LABELS, DEFAULT_CUTS, bin_intervals, spend_tier
 from cadenza.functions.hashing import keyed_int
 from cadenza.functions.money import mean_half_up, money, report_money
-from cadenza.operators.relational import bounded_broadcast, top_k, top_per_group
+from cadenza.operators.relational import top_k, top_per_group
 from cadenza.plans.common import customer_spend, lines_with_invoice, unique_customers, unique_invoices
 from cadenza.sources.store import read_table, read_tables
 
@@ -73,7 +73,7 @@ def segment_genre_lines(
         .groupBy("CustomerId", "TrackId")
         .agg(F.sum("line_count").alias("lines"))
     )
-    names = bounded_broadcast(genres.select("GenreId", F.col("Name").alias("genre_name")))
+    names = genres.select("GenreId", F.col("Name").alias("genre_name"))
     return (
         per_customer_track.join(segments(invoices, cuts).select("CustomerId", "segment"), "CustomerId")
         .join(tracks.select("TrackId", "GenreId"), "TrackId")
@@ -97,7 +97,7 @@ def genre_mix_by_segment_share(
         .groupBy("CustomerId", "TrackId")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    names = bounded_broadcast(genres.select("GenreId", F.col("Name").alias("genre_name")))
+    names = genres.select("GenreId", F.col("Name").alias("genre_name"))
     per_tier_genre = (
         per_customer_track.join(segments(invoices, cuts).select("CustomerId", "segment"), "CustomerId")
         .join(tracks.select("TrackId", "GenreId"), "TrackId")
@@ -307,11 +307,23 @@ def with_stand_in_age(customers: DataFrame, seed: int = 42) -> DataFrame:
     return customers.withColumn("age", keyed_int("CustomerId", 18, 70, seed))
 
 
-def purchases_by_age_group(customers: DataFrame, invoices: DataFrame, seed: int = 42) -> DataFrame:
-    """Invoice count and exact revenue per right-closed age band; empty bands absent."""
-    ages = with_stand_in_age(unique_customers(customers), seed).select(
-        "CustomerId", bin_intervals("age", AGE_EDGES, AGE_LABELS).alias("age_group")
-    )
+def purchases_by_age_group(
+    customers: DataFrame,
+    invoices: DataFrame,
+    seed: int = 42,
+    edges: Sequence[int] = AGE_EDGES,
+    labels: Sequence[str] = AGE_LABELS,
+) -> DataFrame:
+    """Invoice count and exact revenue per right-closed age band; empty bands absent.
+
+    Customers with an `age` column keep their ages, missing ones included; without it every
+    customer gets a reproducible stand-in. Ages outside all bands count under a NULL band.
+    """
+    if "age" in customers.columns:
+        aged = unique_customers(customers, "age")
+    else:
+        aged = with_stand_in_age(unique_customers(customers), seed)
+    ages = aged.select("CustomerId", bin_intervals("age", edges, labels).alias("age_group"))
     per_band = (
         customer_spend(invoices)
         .join(ages, "CustomerId")

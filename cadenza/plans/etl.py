@@ -26,7 +26,7 @@ from cadenza.sources.files import (
     parquet_scan,
     parquet_sink,
 )
-from cadenza.session import work_dir
+from cadenza.session import unique_work_dir
 from cadenza.sources.jdbc import (
     db_list_tables,
     db_query_scan,
@@ -264,7 +264,7 @@ CSV_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM store_customers"
 
 
 def csv_export_roundtrip_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    path = out_dir or work_dir(spark, "csv_export_roundtrip", "store_customers")
+    path = out_dir or unique_work_dir(spark, "csv_export_roundtrip", "store_customers")
     return csv_export_roundtrip(spark, read_table(spark, base_dir, "store_customers"), path, STORE_SCHEMAS["store_customers"])
 
 

@@ -7,14 +7,17 @@ and a lost executor recomputes one round, not the whole walk.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.money import report_money
 from cadenza.functions.text import fold_text
+from cadenza.operators.components import connected_components
 from cadenza.plans.common import customer_spend, unique_customers
 from cadenza.session import ensure_checkpoint_dir
-from cadenza.sources.store import read_table, read_tables
+from cadenza.sources.store import read_table, read_tables, stored
 
 # ---------------------------------------------------------------- duplicate_customer_candidates
 
@@ -74,6 +77,62 @@ def duplicate_customer_candidates_job(spark: SparkSession, base_dir: str) -> Dat
     return duplicate_customer_candidates(read_table(spark, base_dir, "store_customers"))
 
 
+# ---------------------------------------------------------------- resolve_customer_identities
+
+
+def resolve_customer_identities(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The person behind each customer account, with the person's number of accounts and exact revenue.
+
+    Accounts match as in `duplicate_customer_candidates`, and matches carry over. Each account is
+    linked to the smallest id that shares its key instead of to every other one, so an email that
+    very many accounts share gives one link per account.
+    """
+    named = stored(
+        unique_customers(customers, "Email", "FirstName", "LastName", "Country").select(
+            "CustomerId", *(fold_text(c).alias(c) for c in ("Email", "FirstName", "LastName", "Country"))
+        ),
+        "customer-keys",
+    )
+    keys = named.select("CustomerId", F.explode(F.array(
+        F.when(F.col("Email").isNotNull(), F.array("Email")),
+        F.when(F.col("FirstName").isNotNull() & F.col("LastName").isNotNull() & F.col("Country").isNotNull(), F.array("FirstName", "LastName", "Country")),
+    )).alias("match")).where(F.col("match").isNotNull())
+    first = keys.groupBy("match").agg(F.min("CustomerId").alias("first"), F.count("match").alias("n")).where("n > 1")
+    links = keys.join(first, "match").select("CustomerId", "first")
+    people = connected_components(links, stored)
+    accounts = named.select("CustomerId").distinct().join(people, F.col("CustomerId") == F.col("node"), "left")
+    accounts = accounts.select("CustomerId", F.coalesce("component", "CustomerId").alias("person_id"))
+    totals = (
+        accounts.join(customer_spend(invoices), "CustomerId", "left").groupBy("person_id")
+        .agg(F.count("CustomerId").alias("account_count"), F.coalesce(F.sum("spend"), F.lit(0)).alias("revenue"))
+    )
+    return accounts.join(totals, "person_id").select(
+        F.col("CustomerId").alias("customer_id"), "person_id", "account_count", report_money("revenue").alias("person_revenue")
+    )
+
+
+RESOLVE_CUSTOMER_IDENTITIES_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT CustomerId AS id,
+                  trim(lower(nfc_normalize(Email))) AS e, trim(lower(nfc_normalize(FirstName))) AS f,
+                  trim(lower(nfc_normalize(LastName))) AS l, trim(lower(nfc_normalize(Country))) AS k
+           FROM store_customers),
+m AS (SELECT x.id AS a, y.id AS b FROM c x JOIN c y ON x.e = y.e
+      UNION SELECT x.id, y.id FROM c x JOIN c y ON x.f = y.f AND x.l = y.l AND x.k = y.k),
+r(id, other) AS (SELECT id, id FROM c UNION SELECT r.id, m.b FROM r JOIN m ON m.a = r.other),
+p AS (SELECT id, MIN(other) AS person_id FROM r GROUP BY id),
+s AS (SELECT CustomerId, SUM(Total) AS spend FROM (SELECT DISTINCT * FROM invoices) GROUP BY CustomerId),
+t AS (SELECT person_id, COUNT(*) AS n, COALESCE(SUM(spend), 0) AS revenue FROM p LEFT JOIN s ON s.CustomerId = p.id
+      GROUP BY person_id)
+SELECT p.id AS customer_id, p.person_id, t.n AS account_count, CAST(ROUND(t.revenue, 2) AS DOUBLE) AS person_revenue
+FROM p JOIN t ON t.person_id = p.person_id
+"""
+
+
+def resolve_customer_identities_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_tables(spark, base_dir, "store_customers", "invoices")
+    return resolve_customer_identities(t["store_customers"], t["invoices"])
+
+
 # ---------------------------------------------------------------- reporting tree
 
 
@@ -85,7 +144,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def manager_edges(employees: DataFrame) -> DataFrame:
     """(employee, manager) for every employee whose manager is a known employee other than itself."""
-    emp = employees.select("EmployeeId", "ReportsTo").dropDuplicates(["EmployeeId"])
+    emp = employees.select("EmployeeId", "ReportsTo").distinct()
     known = emp.select(F.col("EmployeeId").alias("ReportsTo"))
     return (
         emp.join(known, "ReportsTo")
@@ -94,35 +153,30 @@ def manager_edges(employees: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_pairs(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_pairs(employees: DataFrame) -> DataFrame:
     """(descendant d, ancestor a) for every manager above d, to any depth, a != d.
 
-    Path doubling is not used: chains can be broken or cyclic, so the closure is
-    extended one level per round and each round keeps only pairs not seen
-    before, which reaches a fixpoint after at most (longest chain) rounds.
+    `jump` leads from each employee to the manager 1, 2, 4, ... levels up. Each
+    round adds, behind every jump, the ancestors already known for the manager it
+    reaches, so a chain of n levels takes about log2(n) rounds. The walk ends when a
+    round finds no new pair, which also ends it on chains that run in a circle.
     """
-    edges = _cut(manager_edges(employees))
-    closure = edges
-    frontier = edges
-    for _ in range(max_rounds):
-        step = (
-            frontier.join(edges.select(F.col("d").alias("a"), F.col("a").alias("up")), "a")
-            .select("d", F.col("up").alias("a"))
-            .filter(F.col("d") != F.col("a"))
-            .distinct()
-            .join(closure, ["d", "a"], "left_anti")
-        )
-        step = _cut(step)
-        if step.isEmpty():
-            break
-        closure = _cut(closure.unionByName(step))
-        frontier = step
-    return closure
+    jump = _cut(manager_edges(employees))
+    found = [jump]
+    while True:
+        known = functools.reduce(DataFrame.unionByName, found)
+        onward = jump.select("d", F.col("a").alias("via"))
+        further = onward.join(known.select(F.col("d").alias("via"), "a"), "via").select("d", "a")
+        new = _cut(further.where("d <> a").distinct().join(known, ["d", "a"], "left_anti"))
+        if new.isEmpty():
+            return known
+        found.append(new)
+        jump = _cut(onward.join(jump.select(F.col("d").alias("via"), "a"), "via").select("d", "a"))
 
 
 def employee_hierarchy_levels(employees: DataFrame) -> DataFrame:
     """Depth in the reporting tree (NULL below a broken or cyclic chain) and people below."""
-    emp = employees.select("EmployeeId", "ReportsTo").dropDuplicates(["EmployeeId"])
+    emp = employees.select("EmployeeId", "ReportsTo").distinct()
     pairs = ancestor_pairs(employees)
     roots = emp.filter(F.col("ReportsTo").isNull()).select(F.col("EmployeeId").alias("a"), F.lit(True).alias("root"))
     per_desc = (
@@ -175,7 +229,7 @@ def employee_hierarchy_levels_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def employee_sales_rollup(employees: DataFrame, customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Exact revenue of each employee's own customers, and of everyone's below them in the tree."""
-    emp = employees.select("EmployeeId").dropDuplicates(["EmployeeId"])
+    emp = employees.select("EmployeeId").distinct()
     per_rep = (
         customer_spend(invoices)
         .join(unique_customers(customers, "SupportRepId"), "CustomerId")

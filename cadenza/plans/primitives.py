@@ -14,10 +14,10 @@ from cadenza.functions.binning import AGE_EDGES, AGE_LABELS, bin_intervals, labe
 from cadenza.functions.hashing import keyed_index, keyed_int, pick_from_pool
 from cadenza.functions.money import line_revenue, money, report_money
 from cadenza.functions.text import full_name, title_case
-from cadenza.operators.cleaning import PLACEHOLDER_COMPANIES, UNKNOWN, fill_from_pool
+from cadenza.operators.cleaning import PLACEHOLDER_COMPANIES, UNKNOWN, apply_if_present, fill_from_pool
 from cadenza.operators.relational import dedup_keys, distinct_rows, rank_within, top_k, top_per_group
 from cadenza.plans.common import customer_spend, track_sales, unique_invoices
-from cadenza.session import work_dir
+from cadenza.session import unique_work_dir
 from cadenza.sources.files import parquet_scan, parquet_sink
 from cadenza.sources.store import read_table, read_tables
 
@@ -34,7 +34,7 @@ PARQUET_SCAN_SQL = "SELECT * FROM invoices"
 
 def parquet_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoices written to Parquet (replacing earlier output) and read back."""
-    out = work_dir(spark, "parquet_sink", "invoices")
+    out = unique_work_dir(spark, "parquet_sink", "invoices")
     parquet_sink(read_table(spark, base_dir, "invoices"), out)
     return parquet_scan(spark, out)
 
@@ -76,12 +76,6 @@ def filter_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 FILTER_ROWS_SQL = "SELECT * FROM invoice_lines WHERE Quantity = 1"
 
 
-def apply_if_present(df: DataFrame, cols, rule) -> DataFrame:
-    """Apply `rule(column)` to each named column the table has; ignore the others."""
-    present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: rule(F.col(c)) for c in present}) if present else df
-
-
 def apply_if_present_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees with Email, Country and (absent) Region filled with 'Unknown' where they exist."""
 

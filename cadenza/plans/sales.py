@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.money import money, report_money
 from cadenza.functions.text import full_name
-from cadenza.operators.relational import bounded_broadcast, rank_within, top_k, top_per_group
+from cadenza.operators.relational import rank_within, top_k, top_per_group
 from cadenza.plans.common import (
     customer_spend,
     lines_with_invoice,
@@ -25,7 +25,7 @@ from cadenza.plans.common import (
     unique_customers,
     unique_invoices,
 )
-from cadenza.session import work_dir
+from cadenza.session import unique_work_dir
 from cadenza.sources.files import csv_sink, parquet_scan, parquet_sink
 from cadenza.sources.store import read_table, read_tables
 
@@ -68,7 +68,7 @@ def store_report(spark: SparkSession, report: DataFrame, out_dir: str, csv: bool
 def revenue_by_country_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute revenue by country, store it as CSV and Parquet, and return the stored rows in order."""
     report = revenue_by_country(read_table(spark, base_dir, "invoices"))
-    stored = store_report(spark, report, out_dir or work_dir(spark, "revenue_by_country"))
+    stored = store_report(spark, report, out_dir or unique_work_dir(spark, "revenue_by_country"))
     return stored.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("billing_country").asc())
 
 
@@ -98,7 +98,7 @@ def top_countries_by_customers_job(
     spark: SparkSession, base_dir: str, k: int = 10, out_dir: str | None = None
 ) -> DataFrame:
     report = top_countries_by_customers(read_table(spark, base_dir, "store_customers"), k)
-    out = out_dir or work_dir(spark, "top_countries_by_customers")
+    out = out_dir or unique_work_dir(spark, "top_countries_by_customers")
     stored = store_report(spark, report, out, csv=False)
     return stored.orderBy(F.col("customer_count").desc(), F.col("country").asc())
 
@@ -244,7 +244,7 @@ def genre_sales(lines: DataFrame, tracks: DataFrame, genres: DataFrame) -> DataF
     per_genre = per_track.groupBy("GenreId").agg(
         F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")
     )
-    names = bounded_broadcast(genres.select("GenreId", F.col("Name").alias("genre_name")))
+    names = genres.select("GenreId", F.col("Name").alias("genre_name"))
     return per_genre.join(names, "GenreId")
 
 
@@ -339,7 +339,7 @@ def revenue_by_media_type(lines: DataFrame, tracks: DataFrame, media_types: Data
         .groupBy("MediaTypeId")
         .agg(F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count"))
     )
-    names = bounded_broadcast(media_types.select("MediaTypeId", "Name"))
+    names = media_types.select("MediaTypeId", "Name")
     return per_type.join(names, "MediaTypeId").select(
         F.col("MediaTypeId").alias("media_type_id"),
         F.col("Name").alias("media_type_name"),
@@ -429,7 +429,7 @@ def country_track_sales(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def genre_country_sales(lines: DataFrame, invoices: DataFrame, tracks: DataFrame, genres: DataFrame) -> DataFrame:
     """Per (BillingCountry, genre name): exact revenue and line count."""
-    names = bounded_broadcast(genres.select("GenreId", F.col("Name").alias("genre_name")))
+    names = genres.select("GenreId", F.col("Name").alias("genre_name"))
     return (
         country_track_sales(lines, invoices)
         .join(tracks.select("TrackId", "GenreId"), "TrackId")
@@ -496,7 +496,7 @@ def top_genre_per_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_track_per_genre(lines: DataFrame, tracks: DataFrame, genres: DataFrame) -> DataFrame:
     """Exactly one best-selling track per genre, ties to the smallest TrackId."""
-    names = bounded_broadcast(genres.select("GenreId", F.col("Name").alias("genre_name")))
+    names = genres.select("GenreId", F.col("Name").alias("genre_name"))
     per_track = (
         track_sales(lines)
         .filter(F.col("revenue").isNotNull())

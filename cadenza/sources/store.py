@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.schemas import STORE_SCHEMAS
+from cadenza.session import unique_work_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -28,3 +29,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in names}
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a new folder of the shared storage and return it as read from there.
+
+    What follows neither repeats the work behind `df` nor depends on the executors that did it.
+    """
+    path = unique_work_dir(df.sparkSession, "stored", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,26 +1,30 @@
-"""Operators on invented inputs: hybrid distinct counts, bounded broadcast, top-k pairs, top-k and ranks."""
+"""Operators on invented inputs: components, reporting chains, top-k pairs, top-k and ranks."""
 
 from pyspark.sql import functions as F
 
+from cadenza.operators.components import connected_components
 from cadenza.operators.pairs import top_cooccurring_pairs
-from cadenza.operators.relational import approx_distinct_by, bounded_broadcast, top_k, top_per_group
-
-
-def test_hybrid_distinct_is_exact_when_small_and_close_when_large(spark):
-    big = spark.range(200_000).select(F.lit("big").alias("g"), (F.col("id") % 50_000).alias("v"))
-    small = spark.createDataFrame([("small", i % 7) for i in range(100)], "g string, v long")
-    got = {r["g"]: r["approx_distinct"] for r in approx_distinct_by(big.unionByName(small), ["g"], "v").collect()}
-    assert got["small"] == 7.0
-    assert abs(got["big"] - 50_000) <= 0.05 * 50_000
-
-
-def test_bounded_broadcast_only_under_the_bound(spark):
-    tiny = spark.range(10)
-    large = spark.range(1000)
-    plan_small = spark.range(100_000).join(bounded_broadcast(tiny, 50), "id")._jdf.queryExecution().optimizedPlan().toString()
-    plan_large = spark.range(100_000).join(bounded_broadcast(large, 50), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower()
-    assert "broadcast" not in plan_large.lower()
+from cadenza.operators.relational import top_k, top_per_group
+from cadenza.plans import people
+from cadenza.sources.store import stored
+
+
+def test_components_of_a_long_chain_a_circle_and_a_star(spark):
+    chain = [(k, k + 1) for k in range(100, 400)]
+    circle = [(1000 + k, 1000 + (k + 1) % 9) for k in range(9)]
+    star = [(5000, 2000 + k) for k in range(500)]
+    links = spark.createDataFrame(chain + circle + star + [(7, 7), (401, 100)], "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(links, stored).collect()}
+    expected = {k: 100 for k in range(100, 402)} | {1000 + k: 1000 for k in range(9)} | {k: 2000 for k in [5000, *range(2000, 2500)]}
+    assert got == expected
+
+
+def test_ancestors_of_a_deep_chain_and_a_circle(spark):
+    # An invented tree: 300 levels below employee 0, and three employees who report to each other.
+    rows = [(0, None), *((k, k - 1) for k in range(1, 301)), (901, 902), (902, 903), (903, 901)]
+    got = {tuple(r) for r in people.ancestor_pairs(spark.createDataFrame(rows, "EmployeeId long, ReportsTo long")).collect()}
+    circle = {(a, b) for a in (901, 902, 903) for b in (901, 902, 903) if a != b}
+    assert got == {(k, a) for k in range(301) for a in range(k)} | circle
 
 
 def test_top_pairs_match_brute_force(spark):

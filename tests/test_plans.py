@@ -4,6 +4,7 @@ and scans read only the columns a report needs."""
 import pytest
 
 from cadenza.plans import catalog, customers, quality, sales
+from cadenza.plans.common import lines_with_invoice
 
 
 def plan_of(df) -> str:
@@ -49,14 +50,11 @@ def test_no_repartition_by_business_key(spark, sf001):
         assert "REPARTITION_BY_COL" not in plan_of(job(spark, sf001))
 
 
-def test_lines_are_combined_per_invoice_and_track_before_the_invoice_join(spark, sf001):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = plan_of(sales.genre_revenue_by_country_job(spark, sf001))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "keys=[InvoiceId#" in plan and "TrackId#" in plan
-    assert "Exchange hashpartitioning(InvoiceId#" in plan
+def test_lines_are_shuffled_for_copies_and_for_the_invoice_join_only(spark, sf001):
+    lines, invoices = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("invoice_lines", "invoices"))
+    plan = plan_of(lines_with_invoice(lines, invoices, "BillingCountry"))
+    assert plan.count("Exchange hashpartitioning") <= 4
+    assert "SortAggregate" not in plan_of(sales.revenue_by_country(invoices))
 
 
 def test_late_invoices_with_small_blocks_match_one_block(spark, sf001):
