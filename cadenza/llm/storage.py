@@ -1,21 +1,13 @@
-"""Reading input tables and keeping intermediate ones where every executor can read them."""
+"""Reading input tables; intermediate ones are kept where every executor can read them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.session import unique_work_dir
+from cadenza.sources.store import stored
+
+__all__ = ["stored", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to a new folder of the shared storage and return it as read from there.
-
-    What follows neither repeats the work behind `df` nor depends on the executors that did it.
-    """
-    path = unique_work_dir(df.sparkSession, "corpus", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
