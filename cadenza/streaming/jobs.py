@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadenza.functions.binning import DEFAULT_CUTS, spend_tier
 from cadenza.functions.money import line_revenue, money, report_money
 from cadenza.plans.etl import CSV_READ_OPTIONS, _all_strings, validate_rows
-from cadenza.plans.merge import read_upserted, upsert_batch
+from cadenza.plans.merge import folder_exists, read_upserted, upsert_batch
 from cadenza.schemas import INVOICE_LINES, INVOICES, STORE_CUSTOMERS
 
 
@@ -288,7 +288,7 @@ def stream_daily_revenue(
     """Revenue per billing country and invoice day; a day closes once the watermark passes it.
 
     The watermark of batch b is the latest InvoiceDate seen before b minus
-    `delay_seconds`. Within a batch, an invoice dated before the watermark is
+    `delay_seconds`. Within a batch, an invoice whose day the watermark has closed is
     late: it is set aside in `out_dir/late`, never added to a closed day. Other
     invoices add to per-day partial sums (`out_dir/open`, one small folder per
     batch: partitioning them by day would write a folder per day and batch).
@@ -302,11 +302,10 @@ def stream_daily_revenue(
     delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
 
     def earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(folder)
-        except Exception:
+        if not folder_exists(spark, folder):
             return None
-        return df.filter(F.col("batch") < batch_id)
+        clock = spark.read.schema("latest timestamp_ntz, batch bigint").parquet(folder)
+        return clock.filter(F.col("batch") < batch_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -317,8 +316,10 @@ def stream_daily_revenue(
         ).checkpoint(eager=True)
         if before is not None:
             watermark = _ts(before) - delay
-            late = rows.filter(F.col("InvoiceDate") < watermark)
-            on_time = rows.filter(F.col("InvoiceDate") >= watermark)
+            # Null dates belong to no day; they are neither late nor counted.
+            day_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+            late = rows.filter(day_end <= watermark)
+            on_time = rows.filter(day_end > watermark)
         else:
             late = rows.limit(0)
             on_time = rows

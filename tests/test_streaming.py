@@ -106,6 +106,8 @@ def test_daily_revenue_closes_days_and_sets_late_invoices_aside(spark, scratch_d
     first = [invoice(i, day + datetime.timedelta(days=i - 1)) for i in range(1, 21)]  # Jan 1 .. Jan 20
     second = [invoice(20 + i, day + datetime.timedelta(days=30 + i)) for i in range(1, 11)]  # Feb 1 .. Feb 10
     second.append(invoice(99, day + datetime.timedelta(days=1)))  # dated Jan 2, arrives after Jan 20: late
+    # Dated before the watermark of Jan 13 noon, but on a day that is still open: counted.
+    second.append(invoice(98, datetime.datetime(2024, 1, 13, 9, 0, 0)))
     for rows in (first, second):
         df = spark.createDataFrame(rows, INVOICES).withColumn("Total", F.lit("1.00").cast("decimal(18,2)"))
         _land(df, landing)
@@ -119,3 +121,4 @@ def test_daily_revenue_closes_days_and_sets_late_invoices_aside(spark, scratch_d
     assert closed == [f"2024-01-{d:02d}" for d in range(1, 21)] + ["2024-02-01", "2024-02-02"]
     totals = {r["day"].isoformat(): (r["invoice_count"], r["total_revenue"]) for r in streaming.read_closed_days(spark, out).collect()}
     assert totals["2024-01-02"] == (1, 1.0)
+    assert totals["2024-01-13"] == (2, 2.0)
