@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 from cadenza.llm import language, quality, toxicity
-from conftest import prose
+from made_text import prose
 
 LANGUAGES = {"aa": "kel tor min sau", "bb": "vio lenta crua mi", "cc": "schtz pfrau gnell dwom"}  # made up
 

@@ -5,7 +5,6 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pytest
 import xxhash
 
 from cadenza.llm import simhash
@@ -15,7 +14,7 @@ from cadenza.llm.packing import packed
 from cadenza.llm.simhash import near_duplicate_groups, near_links, without_near_duplicates
 from cadenza.llm.storage import stored
 from cadenza.operators.components import connected_components
-from conftest import prose  # noqa: I001
+from made_text import prose
 
 
 def plain_simhash(text):
