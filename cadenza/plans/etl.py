@@ -22,6 +22,7 @@ from cadenza.sources.files import (
     csv_scan,
     csv_scan_inferred,
     csv_sink,
+    in_header_order,
     list_csv_tables,
     parquet_scan,
     parquet_sink,
@@ -156,20 +157,16 @@ def _typed(raw_col: str, dtype: T.DataType):
     c = F.col(raw_col)
     if isinstance(dtype, T.StringType):
         return c, F.lit(True)
+    # Casts round and fill in what is missing, so the text must have the type's form first.
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        wide = c.try_cast("decimal(38,9)")
-        whole = wide.isNotNull() & (wide == F.floor(wide))
-        bound = 2**63 - 1 if isinstance(dtype, T.LongType) else 2**31 - 1
-        fits = whole & (F.abs(wide) <= F.lit(bound))
-        value = F.when(fits, wide.cast("decimal(38,0)").try_cast(dtype))
-        return value, c.isNull() | fits
+        value = F.when(c.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_replace(c, r"\..*", "").try_cast(dtype))
+        return value, c.isNull() | value.isNotNull()
     if isinstance(dtype, T.DecimalType):
-        wide = c.try_cast("decimal(38,18)")
-        exact = c.try_cast(dtype)
-        fits = exact.isNotNull() & (wide == exact)
-        return F.when(fits, exact), c.isNull() | fits
+        value = F.when(c.rlike(rf"^[+-]?[0-9]+(\.[0-9]{{0,{dtype.scale}}}0*)?$"), c.try_cast(dtype))
+        return value, c.isNull() | value.isNotNull()
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        value = c.try_cast(dtype)
+        form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+        value = F.when(c.rlike(form), c.try_cast(dtype))
         return value, c.isNull() | value.isNotNull()
     value = c.try_cast(dtype)
     return value, c.isNull() | value.isNotNull()
@@ -216,7 +213,7 @@ def validate_rows(
 
 def read_text_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A CSV export read with every declared column as text, plus the reader's corrupt-record flag."""
-    text = _all_strings(schema).add(T.StructField("_corrupt_record", T.StringType(), True))
+    text = in_header_order(spark, path, _all_strings(schema)).add(T.StructField("_corrupt_record", T.StringType(), True))
     return (
         spark.read.option("columnNameOfCorruptRecord", "_corrupt_record")
         .options(**CSV_READ_OPTIONS)

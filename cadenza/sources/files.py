@@ -1,19 +1,20 @@
 """CSV and Parquet sources and sinks.
 
 CSV is written and read with the double quote as both quote and escape
-character, so a field holding quotes and commas survives a round trip, and with
-white-space trimming off, so leading and trailing spaces are kept. Files are
-split across tasks (no multi-line mode) unless a caller asks for it.
+character, so a field holding quotes, commas or line breaks survives a round
+trip, and with white-space trimming off, so leading and trailing spaces are kept.
+A quoted line break means that a file can only be read from its start, by one
+task; so tables are written as many files of a bounded number of rows. Columns
+are matched by the names in the header, whatever their order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-# Exports carry whole seconds, the precision of the store's timestamps.
-WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -24,6 +25,9 @@ CSV_READ_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "mode": "PERMISSIVE",
+    "multiLine": "true",
+    # A file whose header does not name the expected columns in order is an error, not misread.
+    "enforceSchema": "false",
 }
 
 CSV_WRITE_OPTIONS = {
@@ -32,23 +36,29 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": WRITE_TIMESTAMP_FORMAT,
-    "timestampFormat": WRITE_TIMESTAMP_FORMAT,
+    "maxRecordsPerFile": "1000000",
 }
 
 
-def csv_scan(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = False
-) -> DataFrame:
+def in_header_order(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """The fields of `schema` in the order of the header at `path`; columns it does not know are text.
+
+    All files of a folder must have the same header. A missing column is an error.
+    """
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns or schema.fieldNames()
+    missing = sorted(set(schema.fieldNames()) - set(header))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    known = {f.name: f for f in schema.fields}
+    return T.StructType([known.get(name, T.StructField(name, T.StringType())) for name in header])
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header. Without a schema every column is a string; an empty field is NULL."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    if multiline:
-        reader = reader.option("multiLine", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    if schema is None:
+        return reader.csv(path)
+    return reader.schema(in_header_order(spark, path, schema)).csv(path).select(*schema.fieldNames())
 
 
 def csv_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -68,8 +78,16 @@ def csv_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at `path` with `df`, header included."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Replace the CSV folder at `path` with `df`, header included.
+
+    Timestamps read `yyyy-MM-dd HH:mm:ss`, with six more digits where they have a fraction.
+    """
+    times = {}
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            text = F.col(f"`{field.name}`").cast("string")
+            times[field.name] = F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
+    df.withColumns(times).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -87,6 +105,11 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def list_csv_tables(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     """(table name, path) of every *.csv entry directly inside `folder`.
 

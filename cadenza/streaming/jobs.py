@@ -29,8 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cadenza.functions.binning import DEFAULT_CUTS, spend_tier
 from cadenza.functions.money import line_revenue, money, report_money
 from cadenza.plans.etl import CSV_READ_OPTIONS, _all_strings, validate_rows
-from cadenza.plans.merge import folder_exists, read_upserted, upsert_batch
+from cadenza.plans.merge import read_upserted, upsert_batch
 from cadenza.schemas import INVOICE_LINES, INVOICES, STORE_CUSTOMERS
+from cadenza.sources.files import folder_exists
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -43,6 +44,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 # ---------------------------------------------------------------- sources
 
+ARRIVED = "_arrived"
+
 
 def table_stream(
     spark: SparkSession, landing: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -63,7 +66,10 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 def customer_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return table_stream(spark, landing, STORE_CUSTOMERS, max_files_per_trigger)
+    """Arriving customer rows, with their place in the order of arrival as `_arrived`."""
+    rows = table_stream(spark, landing, STORE_CUSTOMERS, max_files_per_trigger)
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_name", "_metadata.row_index")
+    return rows.select("*", place.alias(ARRIVED))
 
 
 # ---------------------------------------------------------------- running
@@ -87,11 +93,11 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def keyed_upsert_sink(target: str, key: str, shape: Callable[[DataFrame], DataFrame]):
+def keyed_upsert_sink(target: str, key: str, shape: Callable[[DataFrame], DataFrame], arrival: str | None = None):
     """foreachBatch function: shape the batch's updated rows and upsert them by `key`."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, target, shape(batch), key)
+        upsert_batch(batch.sparkSession, target, shape(batch), key, arrival)
 
     return sink
 
@@ -215,8 +221,8 @@ def stream_dedup_invoices(
 def stream_customer_upsert(
     customers: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Upsert arriving customer rows into a table keyed by CustomerId; the latest row wins."""
-    sink = keyed_upsert_sink(target, "CustomerId", lambda b: b)
+    """Upsert rows of `customer_stream` into a table keyed by CustomerId; the last to arrive wins."""
+    sink = keyed_upsert_sink(target, "CustomerId", lambda b: b, ARRIVED)
     return _start(customers, checkpoint, "append", available_now, processing_time, batch=sink)
 
 

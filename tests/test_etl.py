@@ -3,7 +3,9 @@
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.operators.cleaning import PLACEHOLDER_COMPANIES, clean_table
 from cadenza.plans import etl, merge
@@ -48,6 +50,7 @@ def test_csv_round_trip_is_lossless(spark, scratch_dir):
         (1, 'Say "Hi", Jo', " lead", "trail ", None, "Côte d’Ivoire", "0171", None),
         (2, "O'Brien", "Cotê", "a,b", "Acme, Inc.", "germany ", "A1B 2C3", "x@example.org"),
         (2, "O'Brien", "Cotê", "a,b", "Acme, Inc.", "germany ", "A1B 2C3", "x@example.org"),
+        (3, "Two\nlines", "and\r\nmore", "\n", "x\ry", None, None, None),
     ]
     df = spark.createDataFrame(
         tricky, "CustomerId long, FirstName string, LastName string, Address string, Company string, Country string, PostalCode string, Email string"
@@ -56,7 +59,7 @@ def test_csv_round_trip_is_lossless(spark, scratch_dir):
     back = etl.csv_export_roundtrip(spark, full, os.path.join(scratch_dir, "c"), STORE_CUSTOMERS)
     assert _multiset(back) == _multiset(full)
     again = etl.csv_export_roundtrip(spark, full, os.path.join(scratch_dir, "c"), STORE_CUSTOMERS)
-    assert again.count() == 3
+    assert again.count() == 4
 
 
 def test_ingest_quarantines_misfits(spark, scratch_dir):
@@ -74,21 +77,68 @@ def test_ingest_quarantines_misfits(spark, scratch_dir):
     assert reasons == ["bad InvoiceId", "bad UnitPrice", "missing InvoiceLineId", "wrong number of fields"]
 
 
+def test_csv_keeps_fractions_and_matches_columns_by_name(spark, scratch_dir):
+    times = [("2024-01-02 03:04:05",), ("2024-01-02 03:04:05.000007",), ("2024-01-02 03:04:05.5",), (None,)]
+    df = spark.createDataFrame(times, "at string").select(F.lit(1).alias("n"), F.col("at").cast("timestamp_ntz"), F.lit("x").alias("name"))
+    path = os.path.join(scratch_dir, "times")
+    csv_sink(df.select("name", "at", "n"), path)
+    assert _multiset(csv_scan(spark, path, df.schema)) == _multiset(df)
+    with pytest.raises(ValueError, match="other"):
+        csv_scan(spark, path, df.withColumnRenamed("name", "other").schema)
+
+
+def test_only_text_in_the_form_of_its_type_is_accepted(spark):
+    schema = T.StructType().add("id", "long").add("at", "timestamp_ntz").add("price", "decimal(18,2)")
+    good = [("7.0", "2021-03-04 10:00:00", "1.50"), ("-8", "2021-03-04 10:00:00.5", "1.500"), ("9223372036854775807", None, "3")]
+    # Made up: forms that a cast alone would take for valid.
+    bad = [("4.0000000001", None, None), ("1", "2021", None), ("1", "2021-03-04", None), ("1", "2021-03-04 10:00:00+05:00", None),
+           ("1", None, "1.501"), ("9223372036854775808", None, None), ("1e2", None, None)]
+    raw = spark.createDataFrame([(*r, None) for r in good + bad], "id string, at string, price string, _corrupt_record string")
+    accepted, rejected = etl.validate_rows(raw, schema, "t")
+    assert sorted(r["id"] for r in accepted.collect()) == [-8, 7, 2**63 - 1]
+    assert rejected.count() == len(bad)
+
+
+def test_upsert_stopped_midway_loses_nothing(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "t")
+    first = spark.createDataFrame([(i, "old") for i in range(10)], "k long, v string")
+    second = spark.createDataFrame([(i, "new") for i in range(5, 15)], "k long, v string")
+    merge.upsert_batch(spark, target, first, "k")
+    before = merge.read_upserted(spark, target)
+    # As a stop leaves it: some files of the next version, without the mark of a complete one.
+    second.limit(3).withColumn("_version", F.lit(1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        os.path.join(target, "changes-000000001")
+    )
+    assert _multiset(merge.read_upserted(spark, target)) == _multiset(first)
+    merge.upsert_batch(spark, target, second, "k")
+    expected = sorted([(i, "old") for i in range(5)] + [(i, "new") for i in range(5, 15)], key=repr)
+    assert _multiset(merge.read_upserted(spark, target)) == expected
+    assert _multiset(before) == _multiset(first)  # an earlier reader still can
+
+
+def test_upserts_are_merged_now_and_then(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "t")
+    for i in range(6):
+        merge.upsert_batch(spark, target, spark.createDataFrame([(0, i), (i, i)], "k long, v long").distinct(), "k", merge_after=2)
+    assert any(name.startswith("whole-") for name in os.listdir(target))
+    assert _multiset(merge.read_upserted(spark, target)) == [(0, 5)] + [(i, i) for i in range(1, 6)]
+
+
 def test_upsert_is_split_and_replay_independent(spark, scratch_dir):
     rows = [(i, f"v{i}") for i in range(1, 41)] + [(None, "null key")]
     df = spark.createDataFrame(rows, "k long, v string")
     one = os.path.join(scratch_dir, "one")
-    merge.upsert_batch(spark, one, df, "k", buckets=4)
+    merge.upsert_batch(spark, one, df, "k")
     many = os.path.join(scratch_dir, "many")
     for lo in range(0, 41, 10):
         batch = df.filter((F.col("k") > lo) & (F.col("k") <= lo + 10))
-        merge.upsert_batch(spark, many, batch, "k", buckets=4)
-        merge.upsert_batch(spark, many, batch, "k", buckets=4)
-    merge.upsert_batch(spark, many, df.filter(F.col("k").isNull()), "k", buckets=4)
-    merge.upsert_batch(spark, many, df.filter(F.col("k").isNull()), "k", buckets=4)
+        merge.upsert_batch(spark, many, batch, "k")
+        merge.upsert_batch(spark, many, batch, "k")
+    merge.upsert_batch(spark, many, df.filter(F.col("k").isNull()), "k")
+    merge.upsert_batch(spark, many, df.filter(F.col("k").isNull()), "k")
     assert _multiset(merge.read_upserted(spark, one)) == _multiset(merge.read_upserted(spark, many))
     update = spark.createDataFrame([(5, "new"), (None, "new null")], "k long, v string")
-    merge.upsert_batch(spark, many, update, "k", buckets=4)
+    merge.upsert_batch(spark, many, update, "k")
     got = dict((r["k"], r["v"]) for r in merge.read_upserted(spark, many).collect())
     assert got[5] == "new" and got[None] == "new null" and len(got) == 41
 

@@ -86,10 +86,11 @@ def test_csv_ingest_stream_quarantines_with_file_name(spark, scratch_dir):
 def test_customer_upsert_stream(spark, scratch_dir):
     c = frames(spark)["store_customers"]
     landing, cp, out = (os.path.join(scratch_dir, d) for d in ("land", "cp", "out"))
+    moved = c.withColumn("City", F.when(F.col("CustomerId") == 2, "Elsewhere").otherwise(F.col("City")))
     _land(c, landing)
-    _land(c.filter("CustomerId = 2"), landing)
+    _land(moved.filter("CustomerId = 2").coalesce(1), landing)
     streaming.run_to_end(streaming.stream_customer_upsert(streaming.customer_stream(spark, landing), out, cp))
-    assert _multiset(streaming.read_result(spark, out)) == _multiset(c)
+    assert _multiset(streaming.read_result(spark, out)) == _multiset(moved)
 
 
 def test_daily_revenue_closes_days_and_sets_late_invoices_aside(spark, scratch_dir):
