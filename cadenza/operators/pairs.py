@@ -4,7 +4,8 @@ Given (basket, item) rows, the count of a pair a < b is the number of baskets
 holding both. The k pairs with the largest counts are found like this:
 
 1. support(i) = baskets holding item i (one grouped count, combined map-side).
-2. Pairs are counted among the few best-supported items only. The k-th largest
+2. Pairs are counted among the few best-supported items only; more of them are
+   taken until there are k pairs. The k-th largest
    of these real counts is a lower bound L on the k-th largest count overall.
 3. A pair counted c times needs both items with support >= c, so only items with
    support >= L can be in the answer. Pairs are formed among those items alone,
@@ -44,12 +45,18 @@ def top_cooccurring_pairs(
     support = baskets.groupBy(item).agg(F.count(F.lit(1)).alias("support"))
 
     m = seed_items or max(8, math.ceil(math.sqrt(2 * k)) + 8)
-    seeds = top_k(support, [F.col("support").desc(), F.col(item).asc()], m).select(item)
-    seed_pairs = _pair_counts(baskets.join(F.broadcast(seeds), item), basket, item, a, b)
-    kth = top_k(seed_pairs, [F.col("pair_count").desc()], k).agg(
-        F.count(F.lit(1)).alias("n"), F.min("pair_count").alias("c")
-    ).first()
-    bound = int(kth["c"]) if kth["n"] == k and kth["c"] is not None else 1
+    while True:
+        seeds = top_k(support, [F.col("support").desc(), F.col(item).asc()], m)
+        seed_pairs = _pair_counts(baskets.join(seeds.select(item), item), basket, item, a, b)
+        best = top_k(seed_pairs, [F.col("pair_count").desc()], k)
+        kth = best.agg(F.count(F.lit(1)).alias("n"), F.min("pair_count").alias("c")).first()
+        if kth["n"] == k:
+            break
+        # Too few pairs among the seeds to bound the answer; with all items as seeds it is the answer.
+        if seeds.count() < m:
+            return top_k(seed_pairs, [F.col("pair_count").desc(), F.col(a).asc(), F.col(b).asc()], k)
+        m *= 4
+    bound = int(kth["c"])
 
     candidates = support.filter(F.col("support") >= F.lit(bound)).select(item)
     pairs = _pair_counts(baskets.join(candidates, item), basket, item, a, b).filter(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.money import money, report_money
 from cadenza.functions.text import fold_text
 from cadenza.plans.common import unique_invoices
-from cadenza.sources.store import read_table
+from cadenza.sources.store import read_table, stored
 
 # ---------------------------------------------------------------- country_revenue_share
 
@@ -121,42 +121,29 @@ def monthly_revenue_by_country_job(spark: SparkSession, base_dir: str) -> DataFr
 # ---------------------------------------------------------------- late_invoice_report
 
 
-def late_invoices(
-    invoices: DataFrame, threshold_seconds: int = 86400, block_rows: int = 1_000_000, max_blocks: int = 10_000
-) -> DataFrame:
+def late_invoices(invoices: DataFrame, threshold_seconds: int = 86400) -> DataFrame:
     """Invoices whose date is more than `threshold_seconds` before the latest date of an earlier id.
 
-    The running maximum in id order is computed in blocks of consecutive ids.
-    Block boundaries are approximate quantiles of the id, so every block holds
-    about the same number of invoices however the ids are spread. Inside a block
-    a window computes the running maximum; the maximum over all earlier blocks
-    comes from a per-block table of at most `max_blocks` rows, broadcast to the
-    blocks. No step puts the whole table in one partition.
+    The running maximum in id order is computed in blocks of consecutive ids: about as
+    many blocks as a block has invoices, so neither a block nor the table of the blocks'
+    own maxima outgrows one task. Inside a block a window computes the running maximum;
+    that table gives the maximum over all earlier blocks.
     """
     from pyspark.ml.feature import Bucketizer
 
-    inv = unique_invoices(invoices, "InvoiceDate")
-    n = inv.count()
-    blocks = max(1, min(max_blocks, math.ceil(n / block_rows)))
-    if blocks > 1:
-        probs = [i / blocks for i in range(1, blocks)]
-        cuts = inv.agg(F.percentile_approx(F.col("InvoiceId").cast("double"), probs, 10 * blocks)).first()[0]
-        splits = [-math.inf, *sorted(set(cuts)), math.inf]
-        blocked = Bucketizer(splits=splits, inputCol="id_value", outputCol="block").transform(
-            inv.withColumn("id_value", F.col("InvoiceId").cast("double"))
-        ).drop("id_value")
-    else:
-        blocked = inv.withColumn("block", F.lit(0.0))
+    # A missing id comes before all others, as it does in the window below.
+    place = F.coalesce(F.col("InvoiceId").cast("double"), F.lit(-math.inf)).alias("place")
+    inv = stored(unique_invoices(invoices, "InvoiceDate").select("*", place), "invoice-dates")
+    blocks = math.isqrt(inv.count()) + 2
+    cuts = inv.where("InvoiceId is not null").approxQuantile("place", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks))
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    blocked = Bucketizer(splits=splits, inputCol="place", outputCol="block").transform(inv)
 
     inside = Window.partitionBy("block").orderBy("InvoiceId").rowsBetween(Window.unboundedPreceding, -1)
-    running = blocked.withColumn("before_row", F.max("InvoiceDate").over(inside))
-    if blocks > 1:
-        per_block = blocked.groupBy("block").agg(F.max("InvoiceDate").alias("block_max"))
-        earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        before_block = per_block.select("block", F.max("block_max").over(earlier).alias("before_block"))
-        running = running.join(F.broadcast(before_block), "block")
-    else:
-        running = running.withColumn("before_block", F.lit(None).cast("timestamp_ntz"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = blocked.groupBy("block").agg(F.max("InvoiceDate").alias("block_max"))
+    before_block = per_block.select("block", F.max("block_max").over(earlier).alias("before_block"))
+    running = blocked.withColumn("before_row", F.max("InvoiceDate").over(inside)).join(before_block, "block")
     latest_before = F.greatest(F.col("before_row"), F.col("before_block"))
     micros = F.expr("timestampdiff(MICROSECOND, InvoiceDate, latest_before)")
     return (

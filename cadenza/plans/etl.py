@@ -108,7 +108,7 @@ def clean_folder(
 
 
 def snapshot_database(
-    spark: SparkSession, url: str, out_dir: str, num_partitions: int = 8, properties: dict | None = None
+    spark: SparkSession, url: str, out_dir: str, properties: dict | None = None
 ) -> DataFrame:
     """Export every table the database lists, whole, to `out_dir/<table>` as CSV with header.
 
@@ -121,7 +121,7 @@ def snapshot_database(
         probe = db_table_scan(spark, url, name, properties=properties)
         first = probe.schema.fields[0]
         split = first.name if isinstance(first.dataType, (T.IntegerType, T.LongType, T.ShortType)) else None
-        table = db_table_scan(spark, url, name, split, num_partitions, properties) if split else probe
+        table = db_table_scan(spark, url, name, split, properties=properties) if split else probe
         target = os.path.join(out_dir, name)
         csv_sink(table, target)
         rows.append((name, csv_scan(spark, target, _all_strings(table.schema)).count()))

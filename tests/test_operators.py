@@ -40,7 +40,7 @@ def test_top_pairs_match_brute_force(spark):
         for x in range(len(ordered)):
             for y in range(x + 1, len(ordered)):
                 counts[(ordered[x], ordered[y])] = counts.get((ordered[x], ordered[y]), 0) + 1
-    for k in (1, 5, 17):
+    for k in (1, 5, 17, 1000):  # the last asks for more pairs than there are
         expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
         got = [((r["item_a"], r["item_b"]), r["pair_count"]) for r in top_cooccurring_pairs(df, "basket", "item", k).collect()]
         assert got == expected

@@ -57,10 +57,14 @@ def test_lines_are_shuffled_for_copies_and_for_the_invoice_join_only(spark, sf00
     assert "SortAggregate" not in plan_of(sales.revenue_by_country(invoices))
 
 
-def test_late_invoices_with_small_blocks_match_one_block(spark, sf001):
+def test_late_invoices_match_one_pass_in_id_order(spark, sf001):
     from cadenza.plans import countries
 
     invoices = spark.read.parquet(f"{sf001}/invoices.parquet")
-    one = countries.late_invoices(invoices)
-    many = countries.late_invoices(invoices, block_rows=700)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    latest, expected = None, []
+    for number, date in sorted(map(tuple, invoices.select("InvoiceId", "InvoiceDate").distinct().collect())):
+        if latest and (latest - date).total_seconds() > 86400:
+            expected.append((number, date, int((latest - date).total_seconds())))
+        latest = max(latest or date, date)
+    assert sorted(map(tuple, countries.late_invoices(invoices).collect())) == expected
+    assert countries.late_invoices(invoices.limit(0)).count() == 0
