@@ -13,8 +13,10 @@ All of this happens where a document is read: no shuffle, and memory for the ope
 from __future__ import annotations
 
 import base64
+import functools
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,33 @@ from cadenza.llm.storage import table
 
 #: How the vocabulary's byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space near the length at which tiktoken's regular expressions overflow their stack.
+LONG_SPACE = re.compile(r"(?<!\s)\s{500000}")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary, sequence_id bigint, offset bigint"
 
 
-def tokenizer(path: str):
-    """A function from text to token ids, for a byte-level BPE rank file."""
+@functools.cache
+def tokenizer(path: str) -> Callable[[str], list[int]]:
+    """A function from text to token ids, for a byte-level BPE rank file with its tokenizers JSON beside it.
+
+    The JSON defines the ids. tiktoken gives the same for a quarter of the CPU time, but knows no
+    added tokens and fails on very long white space, so texts with either are left to tokenizers.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    quick = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    whole = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    added = [token.content for token in whole.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or LONG_SPACE.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return quick(text)
+
+    return encode
 
 
 class OpenSequences:
@@ -89,10 +108,10 @@ class OpenSequences:
 def packed(docs: DataFrame, ranks: str, size: int = 1024, end_id: int = 2, open_sequences: int = 4096) -> DataFrame:
     """One row per piece: its document, number, place in the document and in its sequence, and tokens.
 
-    `ranks` is the path of the tokeniser's rank file on every machine. `token_ids` are unsigned
+    `ranks` is the path of the tokeniser's rank file on every machine; see `tokenizer`. `token_ids` are unsigned
     32-bit little-endian ids. `sequence_id` is unique over the result; a sequence's pieces fill
     it from offset 0 without gaps. A null text counts as empty and gives the end id alone.
-    Strings that look like special tokens are ordinary text.
+    A text that spells an added token of the vocabulary gets that token's id there.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,6 +99,21 @@ def test_packing_returns_every_token_once(documents, ranks):
     assert len(sequences) <= 1.05 * total / 256 + 1
 
 
+def test_added_tokens_and_very_long_white_space_are_encoded(documents, ranks):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.path.dirname(ranks), "byte_bpe_50k.json"))
+    # Made-up texts: one spells the vocabulary's added token, the others hold a million blanks.
+    texts = ["one<|endoftext|> two", " " * 1_000_000 + "x", "a" + "\n" * 1_100_000 + "b"]
+    pieces = defaultdict(list)
+    for r in packed(documents(texts), ranks).collect():
+        pieces[r.doc_id].append(r)
+    for k, text in enumerate(texts):
+        ids = b"".join(r.token_ids for r in sorted(pieces[k], key=lambda r: r.piece))
+        assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids + [2]
+    assert 50256 in np.frombuffer(pieces[0][0].token_ids, "<u4")
+
+
 def test_replaced_words_do_not_hide_a_benchmark_item(spark, documents):
     item = prose(3, 30).split()
     changed = [w if k % 6 else "other" for k, w in enumerate(item)]
