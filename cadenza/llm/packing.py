@@ -160,14 +160,11 @@ def packed(docs: DataFrame, ranks: str, size: int = 1024, end_id: int = 2, open_
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs` with the 50k byte-level BPE of `tokenizer_dir` (default: $TOKENIZER_DIR).
-
-    The tokens themselves are replaced by their CRC-32, for comparing runs.
-    """
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packed(docs, ranks).select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+    """Pack `docs` with the 50k byte-level BPE of `tokenizer_dir` (default: $TOKENIZER_DIR)."""
+    return packed(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return packed_documents(table(spark, folder, "documents"))
+    """All documents packed into sequences of 1024 tokens, with the tokens' CRC-32 in their place, for comparing runs."""
+    pieces = packed_documents(table(spark, folder, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the rows the one before it kept, written as Parquet, and works on all of them.
-All but the last return the columns of `documents`; the last returns the packed pieces.
+All but the last return the columns of `documents`; the last returns the packed pieces with their tokens.
 """
 
 from __future__ import annotations

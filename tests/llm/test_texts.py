@@ -7,10 +7,11 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from cadenza.llm import simhash
 from cadenza.llm.decontamination import benchmark_passages, without_benchmark
 from cadenza.llm.fingerprint import digest, fingerprint, likeness
-from cadenza.llm.packing import packed
+from cadenza.llm.packing import packed, tokenizer
 from cadenza.llm.simhash import near_duplicate_groups, near_links, without_near_duplicates
 from cadenza.llm.storage import stored
 from cadenza.operators.components import connected_components
@@ -114,6 +115,13 @@ def test_added_tokens_and_very_long_white_space_are_encoded(documents, ranks):
     assert 50256 in np.frombuffer(pieces[0][0].token_ids, "<u4")
 
 
+def test_the_last_stage_returns_the_tokens(spark, documents, ranks, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(ranks))
+    text = prose(21, 40)
+    (row,) = corpus_pipeline.pack(spark, documents([text]), "").collect()
+    assert np.frombuffer(row.token_ids, "<u4").tolist() == [*tokenizer(ranks)(text), 2]
+
+
 def test_replaced_words_do_not_hide_a_benchmark_item(spark, documents):
     item = prose(3, 30).split()
     changed = [w if k % 6 else "other" for k, w in enumerate(item)]
