@@ -78,7 +78,7 @@ def parse_record(raw: bytes) -> tuple:
 def write_archives(pages: DataFrame, folder: str, date: str | None = None, level: int = 4) -> DataFrame:
     """Archive all rows of `pages` (`page_id`, `url`, `html`) under `folder` and return the index.
 
-    A null `html` is an empty payload. Rows that repeat a page id are archived each. `date` is the
+    A null `html` is an empty payload. Rows that repeat a page id or have none are archived each. `date` is the
     time of capture, by default now.
     """
     date = date or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -90,9 +90,9 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, level
         .agg(F.min("page_id").alias("first"), F.count("digest").alias("copies")).where("copies > 1").drop("copies")
     )
     # Few payloads repeat; the join carries page contents, which adaptive execution splits where one is very common.
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     chosen = payloads.join(first, "digest", "left").select(
-        "page_id", "url", "size", "digest", F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to"),
-        F.when((F.col("page_id") == F.col("first")) | F.col("first").isNull(), F.col("payload")).alias("payload"),
+        "page_id", "url", "size", "digest", refers_to.alias("refers_to"), F.when(refers_to.isNull(), F.col("payload")).alias("payload")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
