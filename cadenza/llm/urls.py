@@ -4,8 +4,9 @@ Rules name a host and the beginning of a path and hold for all subdomains; the l
 fits a URL decides. For URLs that no rule fits, their host decides. Hosts of whose pages the
 rules allow more than half are trusted seeds, those of which they block more than half are
 blocked seeds. Trust follows links, as in personalised PageRank: who is linked from trusted hosts is trusted.
-Distrust runs against them: who links to blocked hosts is distrusted. A host whose distrust
-exceeds its trust by more than a threshold is blocked.
+Distrust runs against them: who links to blocked hosts is distrusted, by the share of its own
+links that lead there and however many others do the same. A host whose distrust exceeds its
+trust by more than a threshold is blocked.
 
 All of it is joins and aggregates on hosts, which are far fewer than pages.
 """
@@ -72,13 +73,16 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, precision:
     """`host`, `trust` and `distrust` after both have settled to `precision`.
 
     `seeds` has `host`, `trust` and `distrust`, each 0 to 1. In every round a host keeps 1 - damping
-    of its seed and gets the damped scores of the hosts before it, divided by their links.
+    of its seed. It gets the damped trust of the hosts that link to it, divided by their links, and
+    the damped mean distrust of those that it links to; one without links keeps its own. Distrust
+    is thus 0 to 1, and 1 everywhere if all hosts are seeds.
     """
-    forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("host"), "pages")
-    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("source").alias("host"), "pages")
-    edges = forward.union(back)
-    total = edges.groupBy("kind", "from").agg(F.sum("pages").alias("total"))
-    edges = edges.join(total, ["kind", "from"]).select("kind", "from", "host", (F.col("pages") / F.col("total")).alias("share"))
+    total = links.groupBy("source").agg(F.sum("pages").alias("total"))
+    shares = links.join(total, "source").withColumn("share", F.col("pages") / F.col("total"))
+    forward = shares.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("host"), "share")
+    back = shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("source").alias("host"), "share")
+    ends = seeds.join(total, seeds["host"] == total["source"], "left_anti").select(F.lit("distrust"), "host", seeds["host"], F.lit(1.0))
+    edges = forward.union(back).union(ends)
     edges = stored(edges, "host-links")
     kinds = F.explode(F.array(F.struct(F.lit("trust").alias("kind"), F.col("trust").alias("seed")), F.struct(F.lit("distrust").alias("kind"), F.col("distrust").alias("seed"))))
     scores = stored(seeds.select("host", kinds.alias("x")).select("host", "x.*", F.col("x.seed").alias("score")), "host-scores")
@@ -106,7 +110,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.05) -> D
     seeds = ruled.groupBy("host").agg(most("allow").alias("trust"), most("block").alias("distrust"))
     linked = stored(links, "links")
     others = linked.select(F.col("target").alias("host")).distinct().join(seeds, "host", "left_anti")
-    hosts = spread(seeds.union(others.select("host", F.lit(0.0), F.lit(0.0))), linked)
+    # What is still to come after a round is at most damping / (1 - damping), about six, times its distrust's last move.
+    hosts = spread(seeds.union(others.select("host", F.lit(0.0), F.lit(0.0))), linked, precision=max(threshold / 50, 1e-6))
     bad = F.coalesce(F.col("distrust") - F.col("trust") > threshold, F.lit(False))
     verdicts = ruled.drop("pages").join(hosts, "host").withColumn("verdict", F.coalesce("verdict", F.when(bad & (F.col("host") != ""), "block").otherwise("allow")))
     return urls.join(verdicts, ["host", "path"]).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

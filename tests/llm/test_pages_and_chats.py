@@ -76,6 +76,14 @@ def test_url_rules_and_spread_trust(spark):
     assert judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many(spark):
+    pages = [(k, f"http://farm{k}.test/", '<a href="/more"><a href="http://bad.example/">') for k in range(50)]
+    pages += [(50, "http://bad.example/", ""), (51, "http://other.test/", '<a href="http://friend.test/">')]
+    rules = spark.createDataFrame([("block", "bad.example", "/")], "verdict string, host string, path string")
+    rows = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in rows} == {k: "allow" if k == 51 else "block" for k in range(52)}
+
+
 def test_trust_settles_at_the_fixed_point(spark):
     pages = spark.createDataFrame([(f"http://{a}/", f'<a href="http://{b}/">') for a, b in ("ab", "bc", "ca", "cb")], "url string, html string")
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("b", 0.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")
