@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.storage import stored, table
+from cadenza.llm.storage import ROW, stored, table, with_row_keys
 from cadenza.operators.components import connected_components
 
 SEGMENTS, SEGMENT_BITS = 16, 4
@@ -163,10 +163,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The row with the smallest id of each group of near duplicates, with all its columns.
+    """One row of each group of near duplicates, with all its columns: that with the smallest id.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Rows without an id come after all others. Of rows that repeat the smallest id, one stays.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"))
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    rows = with_row_keys(docs)
+    groups = near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias("member"), "component_id")
+    members = stored(groups.join(rows.select(ROW, "doc_id"), F.col("member") == F.col(ROW)).select("component_id", "doc_id", "member"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "member"))["member"]
+    kept = members.groupBy("component_id").agg(first.alias("kept"), F.count("member").alias("n")).where("n > 1")
+    gone = members.join(kept, "component_id").where("member <> kept").select(F.col("member").alias("gone"))
+    return rows.join(gone, rows[ROW] == gone["gone"], "left_anti").drop(ROW)

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.sources.store import stored
 
-__all__ = ["stored", "table"]
+__all__ = ["ROW", "stored", "table", "with_row_keys"]
+
+ROW = "_row"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """`rows`, stored with a number of its own for each row in the column `ROW`, whatever ids they have."""
+    return stored(rows.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")

@@ -76,6 +76,16 @@ def test_one_document_of_each_group_stays(documents):
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark, documents):
+    a, b, c, d = (prose(k, 50) for k in (1, 2, 3, 4))
+    docs = documents([a, a, a, b, b, c, d, d], ids=[None, 7, 7, None, None, 7, 9, 8])
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(7, a), (None, b), (7, c), (8, d)], key=str)
+    benchmark = spark.createDataFrame([(1, b), (2, c)], "item_id long, text string")
+    clean = [(r.doc_id, r.text) for r in without_benchmark(docs, benchmark).collect()]
+    assert sorted(clean, key=str) == sorted([(None, a), (7, a), (7, a), (9, d), (8, d)], key=str)
+
+
 def test_packing_returns_every_token_once(documents, ranks):
     from tokenizers import Tokenizer
 
