@@ -171,6 +171,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias("member"), "component_id")
     members = stored(groups.join(rows.select(ROW, "doc_id"), F.col("member") == F.col(ROW)).select("component_id", "doc_id", "member"), "group-members")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "member"))["member"]
-    kept = members.groupBy("component_id").agg(first.alias("kept"), F.count("member").alias("n")).where("n > 1")
+    # Stored, so that the join below has no grouping under it and a huge group can be split.
+    kept = stored(members.groupBy("component_id").agg(first.alias("kept"), F.count("member").alias("n")).where("n > 1"), "kept-rows")
     gone = members.join(kept, "component_id").where("member <> kept").select(F.col("member").alias("gone"))
     return rows.join(gone, rows[ROW] == gone["gone"], "left_anti").drop(ROW)
