@@ -49,16 +49,17 @@ class AnchorFinder:
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum((part + np.uint64(1)) * self.powers[: len(part)], out=sums[1:])
             hashes = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * self.inverse[: len(part) - ANCHOR + 1])
-            # The least hash of each window and its first place, from ever longer runs.
-            low, place, run = hashes, np.arange(len(hashes)), 1
+            # The least hash of each window, from ever longer runs; the low bits hold the place, so the first one wins.
+            places = np.uint64((1 << PIECE.bit_length()) - 1)
+            low, run = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64), 1
             while run <= REACH:
                 step = min(run, REACH + 1 - run)
-                later = low[step:] < low[:-step]
-                low, place = np.where(later, low[step:], low[:-step]), np.where(later, place[step:], place[:-step])
+                low = np.minimum(low[step:], low[:-step])
                 run += step
-            first = np.flatnonzero(np.diff(place, prepend=-1))
-            last = np.append(first[1:], len(place)) - 1
-            found.append(np.array([low[first].view(np.int64), place[first] + at, first + at, last + at]))
+            first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+            last = np.append(first[1:], len(low)) - 1
+            place = (low[first] & places).astype(np.int64)
+            found.append(np.array([hashes[place].view(np.int64), place + at, first + at, last + at]))
         return np.concatenate(found, axis=1)
 
 
@@ -108,25 +109,40 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each repeated anchor of a document, the bytes of its windows before the anchor and from it on."""
+    """For each repeated anchor of a document, the bytes of its windows before the anchor and from it on.
+
+    What a document repeats of itself with the same anchor and bytes is known to be repeated: such
+    spans come without an anchor, from `at` to `until`.
+    """
     find = AnchorFinder()
     for batch in batches:
-        columns = [[] for _ in range(5)]
+        rows = []
         for k, text in _texts(batch):
             found, data = find(text), text.tobytes()
+            seen, start, until = set(), 0, 0
             for anchor, at, first, last in found[:, np.isin(found[0], batch["anchors"][k].values.to_numpy())].T.tolist():
-                for column, value in zip(columns, (k, anchor, at, data[first:at], data[at : last + WINDOW])):
-                    column.append(value)
-                if len(columns[0]) == BATCH:
-                    yield _context_batch(batch, columns)
-                    columns = [[] for _ in range(5)]
-        yield _context_batch(batch, columns)
-
-
-def _context_batch(batch: pa.RecordBatch, columns: list[list]) -> pa.RecordBatch:
-    own = [batch[c].take(pa.array(columns[0], pa.int64())) for c in ("doc_id", "row")]
-    made = [pa.array(c, t) for c, t in zip(columns[1:], (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
-    return pa.RecordBatch.from_arrays([*own, *made], ["doc_id", "row", "anchor", "at", "before", "after"])
+                context = (anchor, data[first:at], data[at : last + WINDOW])
+                if context not in seen:
+                    seen.add(context)
+                    rows.append((k, at, None, *context))
+                elif first <= until:
+                    until = last + WINDOW
+                else:
+                    if until:
+                        rows.append((k, start, until, None, None, None))
+                    start, until = first, last + WINDOW
+                if len(rows) >= BATCH:
+                    yield _context_batch(batch, rows)
+                    rows = []
+            if until:
+                rows.append((k, start, until, None, None, None))
+        yield _context_batch(batch, rows)
+
+
+def _context_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+    at, *made = (pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([],) * 6, types))
+    return pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["row"].take(at), *made], ["doc_id", "row", "at", "until", "anchor", "before", "after"])
 
 
 def _padded(strings: list[bytes], size: int) -> np.ndarray:
@@ -176,6 +192,9 @@ def _induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated spans of sorted contexts; equal contexts are taken once."""
     rest, last = None, None
     for batch in batches:
+        known = batch.filter(batch["anchor"].is_null())
+        yield pa.RecordBatch.from_arrays([known[c] for c in ("row", "at", "until")], ["row", "start", "end"])
+        batch = batch.filter(batch["anchor"].is_valid())
         rows = pa.Table.from_batches([batch])
         keys = [np.array(batch[c].to_pylist(), object) for c in ("anchor", "before", "after")]
         same = np.ones(len(keys[0]), bool)
@@ -245,7 +264,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     repeated = stored(ordered.mapInArrow(_repeated, "anchor bigint, row bigint"), "repeated-anchors")
     hot = stored(repeated.groupBy("anchor").count().where(F.col("count") > HOT).select("anchor"), "common-anchors")
     wanted = repeated.groupBy(F.col("row").alias("owner")).agg(F.collect_set("anchor").alias("anchors"))
-    schema = "doc_id bigint, row bigint, anchor bigint, at bigint, before binary, after binary"
+    schema = "doc_id bigint, row bigint, at bigint, until bigint, anchor bigint, before binary, after binary"
     held = texts.join(wanted, F.col("row") == F.col("owner")).select("doc_id", "row", "text", "anchors").mapInArrow(_contexts, schema)
     if hot.isEmpty():
         rare, common = held, None
@@ -253,7 +272,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         held = stored(held, "contexts")
         rare, common = held.join(hot, "anchor", "left_anti").select(held.columns), held.join(hot, "anchor", "left_semi").select(held.columns)
     order = ["anchor", "after", "before", F.asc_nulls_last("doc_id"), "row", "at"]
-    spans = rare.repartition("anchor").sortWithinPartitions(*order).mapInArrow(_induced, SPANS)
+    spans = rare.repartition(F.coalesce("anchor", F.xxhash64("row"))).sortWithinPartitions(*order).mapInArrow(_induced, SPANS)
     return spans.union(_shared_windows(common)) if common is not None else spans
 
 
