@@ -226,6 +226,39 @@ def stream_customer_upsert(
     return _start(customers, checkpoint, "append", available_now, processing_time, batch=sink)
 
 
+def stream_match_invoice_lines(
+    lines: DataFrame,
+    invoices: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append each sold line once, as soon as both the line and its invoice have arrived, to a Parquet table.
+
+    Either stream may run ahead: rows without a partner wait in state, which the checkpoint keeps
+    across restarts. Re-delivered copies are dropped first. Nothing is ever too late, so state
+    grows with both streams; keep it in RocksDB on a cluster.
+    """
+    sold = lines.dropDuplicates(["InvoiceLineId"]).select(
+        F.col("InvoiceLineId").alias("invoice_line_id"),
+        F.col("InvoiceId").alias("invoice_id"),
+        F.col("TrackId").alias("track_id"),
+        F.col("UnitPrice").alias("unit_price"),
+        F.col("Quantity").alias("quantity"),
+    )
+    billed = invoices.dropDuplicates(["InvoiceId"]).select(
+        F.col("InvoiceId").alias("invoice_id"),
+        F.col("CustomerId").alias("customer_id"),
+        F.col("InvoiceDate").alias("invoice_date"),
+        F.col("BillingCountry").alias("billing_country"),
+    )
+    matched = sold.join(billed, "invoice_id").select(
+        "invoice_line_id", "invoice_id", "customer_id", "invoice_date", "billing_country", "track_id", "unit_price", "quantity"
+    )
+    return _start(matched, checkpoint, "append", available_now, processing_time, format="parquet", path=target)
+
+
 # ---------------------------------------------------------------- CSV ingestion with quarantine
 
 

@@ -123,3 +123,22 @@ def test_daily_revenue_closes_days_and_sets_late_invoices_aside(spark, scratch_d
     totals = {r["day"].isoformat(): (r["invoice_count"], r["total_revenue"]) for r in streaming.read_closed_days(spark, out).collect()}
     assert totals["2024-01-02"] == (1, 1.0)
     assert totals["2024-01-13"] == (2, 2.0)
+
+
+def test_lines_and_invoices_wait_for_each_other(spark, scratch_dir):
+    t = frames(spark)
+    lines, invoices = t["invoice_lines"], t["invoices"]
+    unknown = lines.filter("InvoiceLineId = 1").withColumns({"InvoiceLineId": F.lit(77).cast("bigint"), "InvoiceId": F.lit(999).cast("bigint")})
+    both = [os.path.join(scratch_dir, d) for d in ("lines", "invoices")]
+    cp, out = (os.path.join(scratch_dir, d) for d in ("cp", "out"))
+
+    def run(lines_now, invoices_now):
+        for rows, landing in zip((lines_now, invoices_now), both):
+            _land(rows, landing)
+        sold, billed = streaming.line_stream(spark, both[0], 1), streaming.invoice_stream(spark, both[1], 1)
+        streaming.run_to_end(streaming.stream_match_invoice_lines(sold, billed, out, cp))
+        return {r["invoice_line_id"]: r["customer_id"] for r in spark.read.parquet(out).collect()}, spark.read.parquet(out).count()
+
+    assert run(lines.filter("InvoiceLineId <= 3").union(unknown), invoices.filter("InvoiceId = 10")) == ({1: 1}, 1)
+    assert run(lines.filter("InvoiceLineId <= 2"), invoices.filter("InvoiceId <> 14")) == ({1: 1, 2: 2, 3: 2}, 3)  # lines again
+    assert run(lines.filter("InvoiceLineId > 3"), invoices) == ({1: 1, 2: 2, 3: 2, 4: 3, 5: 4}, 5)  # invoices again
