@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from cadenza.operators.cleaning import PLACEHOLDER_COMPANIES, clean_table
 from cadenza.schemas import STORE_SCHEMAS, STORE_TABLES
 from cadenza.sources.files import (
-    CSV_READ_OPTIONS,
+    counted_write,
+    csv_reader,
     csv_scan,
     csv_scan_inferred,
     csv_sink,
@@ -36,7 +37,7 @@ from cadenza.sources.jdbc import (
     db_table_sink,
     quote_identifier,
 )
-from cadenza.sources.store import read_table, read_tables
+from cadenza.sources.store import read_table, read_tables, stored
 
 MANIFEST = "table_name string, row_count bigint"
 
@@ -89,18 +90,18 @@ def clean_folder(
     out_dir: str,
     pool: Sequence[str] = PLACEHOLDER_COMPANIES,
     seed: int = 42,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Clean every *.csv table directly in `in_dir` (all columns text) into `out_dir/<name>`.
 
-    Returns table_name, rows_in and rows_out per input file.
+    Returns table_name, rows_in and rows_out per input file. Each file is parsed once, into a stored
+    copy that both the cleaning and the count read. Set `line_breaks` if fields may hold line breaks.
     """
     rows = []
     for name, path in list_csv_tables(spark, in_dir):
-        raw = csv_scan(spark, path)
-        target = os.path.join(out_dir, name)
-        csv_sink(clean_table(raw, pool, seed), target)
-        written = csv_scan(spark, target, _all_strings(raw.schema))
-        rows.append((name, raw.count(), written.count()))
+        raw = stored(csv_scan(spark, path, line_breaks=line_breaks), "raw-export")
+        written = csv_sink(clean_table(raw, pool, seed), os.path.join(out_dir, name))
+        rows.append((name, raw.count(), written))
     return _manifest(spark, rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
@@ -113,7 +114,7 @@ def snapshot_database(
     """Export every table the database lists, whole, to `out_dir/<table>` as CSV with header.
 
     Tables are read in parallel ranges of their first column when it is an
-    integer; the manifest counts the rows found in each written folder.
+    integer; the manifest counts the rows while they are written.
     """
     names = [r["table_name"] for r in db_list_tables(spark, url, properties).collect()]
     rows = []
@@ -122,9 +123,7 @@ def snapshot_database(
         first = probe.schema.fields[0]
         split = first.name if isinstance(first.dataType, (T.IntegerType, T.LongType, T.ShortType)) else None
         table = db_table_scan(spark, url, name, split, properties=properties) if split else probe
-        target = os.path.join(out_dir, name)
-        csv_sink(table, target)
-        rows.append((name, csv_scan(spark, target, _all_strings(table.schema)).count()))
+        rows.append((name, csv_sink(table, os.path.join(out_dir, name))))
     return _manifest(spark, rows, MANIFEST)
 
 
@@ -172,54 +171,54 @@ def _typed(raw_col: str, dtype: T.DataType):
     return value, c.isNull() | value.isNotNull()
 
 
-def validate_rows(
-    raw: DataFrame,
-    schema: T.StructType,
-    table: str,
-    carry: Sequence[str] = (),
-    required: Sequence[str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Split text rows into typed accepted rows and rejected rows with a reason.
+def checked_rows(raw: DataFrame, schema: T.StructType, required: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Text rows with their declared types, and what is wrong with them.
 
-    A row is rejected if its field count was wrong (the CSV reader flags it as a
-    corrupt record), if its first column is empty, or if a field does not read
-    as its declared type. `required` names the columns that must not be empty
-    (by default the first column). Columns named in `carry` (e.g. the source
-    file) are kept on rejected rows.
+    A row has a `_reason` if its field count was wrong (the CSV reader flags it as a corrupt
+    record), if a column named in `required` is empty (by default the first one), or if a field
+    does not read as its declared type. Then `_fields` keeps its text as JSON and `_raw_record` the
+    record as read. Columns named in `carry` (e.g. the source file) stay.
     """
-    checks = []
-    typed = []
-    for i, field in enumerate(schema.fields):
-        value, ok = _typed(field.name, field.dataType)
-        typed.append(value.alias(field.name))
-        checks.append(F.when(~ok, F.lit(f"bad {field.name}")))
+    values = {field.name: _typed(field.name, field.dataType) for field in schema.fields}
     needed = list(required) if required is not None else [schema.fields[0].name]
     reason = F.coalesce(
         F.when(F.col("_corrupt_record").isNotNull(), F.lit("wrong number of fields")),
         *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in needed],
-        *checks,
+        *[F.when(~ok, F.lit(f"bad {name}")) for name, (_, ok) in values.items()],
     )
+    text = F.to_json(F.struct(*schema.fieldNames()))
     marked = raw.withColumn("_reason", reason)
-    accepted = marked.filter(F.col("_reason").isNull()).select(*typed)
-    rejected = marked.filter(F.col("_reason").isNotNull()).select(
-        F.lit(table).alias("table_name"),
-        F.col("_reason").alias("reason"),
-        F.to_json(F.struct(*[F.col(f.name) for f in schema.fields])).alias("fields"),
-        F.col("_corrupt_record").alias("raw_record"),
+    return marked.select(
+        *[value.alias(name) for name, (value, _) in values.items()],
+        "_reason",
+        F.when(F.col("_reason").isNotNull(), text).alias("_fields"),
+        F.col("_corrupt_record").alias("_raw_record"),
         *carry,
     )
-    return accepted, rejected
 
 
-def read_text_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _rejected(checked: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+    return checked.filter(F.col("_reason").isNotNull()).select(
+        F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.col("_fields").alias("fields"), F.col("_raw_record").alias("raw_record"), *carry
+    )
+
+
+def validate_rows(
+    raw: DataFrame,
+    schema: T.StructType,
+    table: str,
+    carry: Sequence[str] = (),
+    required: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Split text rows into typed accepted rows and rejected rows with a reason (see `checked_rows`)."""
+    checked = checked_rows(raw, schema, required, carry)
+    return checked.filter(F.col("_reason").isNull()).select(*schema.fieldNames()), _rejected(checked, table, carry)
+
+
+def read_text_export(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
     """A CSV export read with every declared column as text, plus the reader's corrupt-record flag."""
     text = in_header_order(spark, path, _all_strings(schema)).add(T.StructField("_corrupt_record", T.StringType(), True))
-    return (
-        spark.read.option("columnNameOfCorruptRecord", "_corrupt_record")
-        .options(**CSV_READ_OPTIONS)
-        .schema(text)
-        .csv(path)
-    )
+    return csv_reader(spark, line_breaks).option("columnNameOfCorruptRecord", "_corrupt_record").schema(text).csv(path)
 
 
 def ingest_exports(
@@ -227,34 +226,49 @@ def ingest_exports(
     in_dir: str,
     out_dir: str,
     schemas: Mapping[str, T.StructType] = STORE_SCHEMAS,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Load `in_dir/<table>` CSV exports with declared types into Parquet, quarantining misfits.
 
-    Accepted rows go to `out_dir/tables/<table>`, rejected rows with table name
-    and reason to `out_dir/quarantine/table_name=<table>`. Returns rows_read,
-    rows_loaded and rows_rejected per table, counted from what was written.
+    Each export is parsed once: one write sends its rows to `out_dir/<table>/accepted=true` or
+    `accepted=false` and counts them. `ingested_table` and `quarantined_rows` read them. Returns
+    rows_read, rows_loaded and rows_rejected per table. Set `line_breaks` if fields may hold line breaks.
     """
     rows = []
     for name, schema in schemas.items():
-        raw = read_text_export(spark, os.path.join(in_dir, name), schema)
-        accepted, rejected = validate_rows(raw, schema, name)
-        table_path = os.path.join(out_dir, "tables", name)
-        quarantine_path = os.path.join(out_dir, "quarantine", f"table_name={name}")
-        parquet_sink(accepted, table_path)
-        parquet_sink(rejected.drop("table_name"), quarantine_path)
-        loaded = parquet_scan(spark, table_path).count()
-        bad = parquet_scan(spark, quarantine_path).count()
-        rows.append((name, loaded + bad, loaded, bad))
+        checked = checked_rows(read_text_export(spark, os.path.join(in_dir, name), schema, line_breaks), schema)
+        accepted = checked.withColumn("accepted", F.col("_reason").isNull())
+        path = os.path.join(out_dir, name)
+        seen = counted_write(accepted, lambda df: parquet_sink(df, path, ["accepted"]), loaded=F.count_if("accepted"))
+        rows.append((name, seen["rows"], seen["loaded"], seen["rows"] - seen["loaded"]))
     return _manifest(spark, rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+REJECTED = T.StructType([T.StructField(n, T.StringType()) for n in ("_reason", "_fields", "_raw_record")])
+
+
+def _ingested(spark: SparkSession, out_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    columns = T.StructType([*schema.fields, T.StructField("accepted", T.BooleanType())])
+    return spark.read.schema(columns).parquet(os.path.join(out_dir, table))
+
+
+def ingested_table(spark: SparkSession, out_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """The accepted rows of one ingested table."""
+    return _ingested(spark, out_dir, table, schema).where("accepted").drop("accepted")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The rejected rows of one ingested table: table_name, reason, fields and raw_record."""
+    return _rejected(_ingested(spark, out_dir, table, REJECTED).where("NOT accepted"), table)
+
+
 # ---------------------------------------------------------------- CSV round trips
 
 
 def csv_export_roundtrip(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Write `df` as CSV with header, then read it back with its declared schema."""
     csv_sink(df, path)
-    return csv_scan(spark, path, schema)
+    return csv_scan(spark, path, schema, line_breaks=True)
 
 
 CSV_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM store_customers"
@@ -265,9 +279,9 @@ def csv_export_roundtrip_job(spark: SparkSession, base_dir: str, out_dir: str |
     return csv_export_roundtrip(spark, read_table(spark, base_dir, "store_customers"), path, STORE_SCHEMAS["store_customers"])
 
 
-def infer_csv_types(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def infer_csv_types(spark: SparkSession, path: str, sampling_ratio: float = 1.0, line_breaks: bool = False) -> DataFrame:
     """A CSV export read with column types inferred from its values."""
-    return csv_scan_inferred(spark, path, sampling_ratio)
+    return csv_scan_inferred(spark, path, sampling_ratio, line_breaks)
 
 
 def inferred_schema_report(inferred: DataFrame, declared: T.StructType | None = None) -> DataFrame:

@@ -3,14 +3,16 @@
 CSV is written and read with the double quote as both quote and escape
 character, so a field holding quotes, commas or line breaks survives a round
 trip, and with white-space trimming off, so leading and trailing spaces are kept.
-A quoted line break means that a file can only be read from its start, by one
-task; so tables are written as many files of a bounded number of rows. Columns
-are matched by the names in the header, whatever their order.
+A file that may hold quoted line breaks can only be read from its start, by one
+task; other files are split. Tables are written as files of a bounded number of
+rows. Columns are matched by the names in the header, whatever their order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +27,6 @@ CSV_READ_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "mode": "PERMISSIVE",
-    "multiLine": "true",
     # A file whose header does not name the expected columns in order is an error, not misread.
     "enforceSchema": "false",
 }
@@ -40,12 +41,21 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    """A reader for CSV with a header.
+
+    Spark splits a file among tasks only if no quoted field holds a line break. So the caller says
+    with `line_breaks` whether some may; then each file is read by one task.
+    """
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(line_breaks).lower())
+
+
 def in_header_order(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
     """The fields of `schema` in the order of the header at `path`; columns it does not know are text.
 
     All files of a folder must have the same header. A missing column is an error.
     """
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns or schema.fieldNames()
+    header = csv_reader(spark, False).csv(path).columns or schema.fieldNames()
     missing = sorted(set(schema.fieldNames()) - set(header))
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
@@ -53,15 +63,18 @@ def in_header_order(spark: SparkSession, path: str, schema: T.StructType) -> T.S
     return T.StructType([known.get(name, T.StructField(name, T.StringType())) for name in header])
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header. Without a schema every column is a string; an empty field is NULL."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False) -> DataFrame:
+    """Read CSV with a header. Without a schema every column is a string; an empty field is NULL.
+
+    Set `line_breaks` if fields may hold line breaks (see `csv_reader`).
+    """
+    reader = csv_reader(spark, line_breaks)
     if schema is None:
         return reader.csv(path)
     return reader.schema(in_header_order(spark, path, schema)).csv(path).select(*schema.fieldNames())
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0, line_breaks: bool = False) -> DataFrame:
     """Read CSV and infer column types from the values.
 
     Inference takes an extra pass over the data (or over a sample) and can lose
@@ -69,7 +82,7 @@ def csv_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     schemas are the default elsewhere in this package.
     """
     return (
-        spark.read.options(**CSV_READ_OPTIONS)
+        csv_reader(spark, line_breaks)
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))
         .option("preferDate", "false")
@@ -77,8 +90,15 @@ def csv_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     )
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at `path` with `df`, header included.
+def counted_write(df: DataFrame, write: Callable[[DataFrame], None], **counts: Column) -> dict[str, int]:
+    """Write `df` by `write` and return how many `rows` it had, and other `counts`, seen on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in counts.items())))
+    return seen.get
+
+
+def csv_sink(df: DataFrame, path: str) -> int:
+    """Replace the CSV folder at `path` with `df`, header included, and return the number of rows.
 
     Timestamps read `yyyy-MM-dd HH:mm:ss`, with six more digits where they have a fraction.
     """
@@ -87,7 +107,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
         if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
             text = F.col(f"`{field.name}`").cast("string")
             times[field.name] = F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
-    df.withColumns(times).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    return counted_write(df.withColumns(times), lambda rows: rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))["rows"]
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -141,6 +161,6 @@ def list_subfolders(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     return sorted(found)
 
 
-def csv_folder_scan(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def csv_folder_scan(spark: SparkSession, folder: str, line_breaks: bool = False) -> dict[str, DataFrame]:
     """Each *.csv entry directly in `folder` as its own table, every column text."""
-    return {name: csv_scan(spark, path) for name, path in list_csv_tables(spark, folder)}
+    return {name: csv_scan(spark, path, line_breaks=line_breaks) for name, path in list_csv_tables(spark, folder)}

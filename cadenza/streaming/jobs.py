@@ -28,10 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.binning import DEFAULT_CUTS, spend_tier
 from cadenza.functions.money import line_revenue, money, report_money
-from cadenza.plans.etl import CSV_READ_OPTIONS, _all_strings, validate_rows
+from cadenza.plans.etl import _all_strings, validate_rows
 from cadenza.plans.merge import read_upserted, upsert_batch
 from cadenza.schemas import INVOICE_LINES, INVOICES, STORE_CUSTOMERS
-from cadenza.sources.files import folder_exists
+from cadenza.sources.files import CSV_READ_OPTIONS, folder_exists
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -262,11 +262,17 @@ def stream_match_invoice_lines(
 # ---------------------------------------------------------------- CSV ingestion with quarantine
 
 
-def csv_line_stream(spark: SparkSession, watch_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """CSV files of invoice lines arriving in `watch_dir`, every field as text, with the file name."""
+def csv_line_stream(
+    spark: SparkSession, watch_dir: str, max_files_per_trigger: int | None = None, line_breaks: bool = False
+) -> DataFrame:
+    """CSV files of invoice lines arriving in `watch_dir`, every field as text, with the file name.
+
+    Set `line_breaks` if fields may hold line breaks; then each file is read by one task.
+    """
     text = _all_strings(INVOICE_LINES).add(T.StructField("_corrupt_record", T.StringType(), True))
     reader = (
         spark.readStream.options(**CSV_READ_OPTIONS)
+        .option("multiLine", str(line_breaks).lower())
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .schema(text)
     )

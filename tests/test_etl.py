@@ -71,12 +71,47 @@ def test_ingest_quarantines_misfits(spark, scratch_dir):
     out = os.path.join(scratch_dir, "loaded")
     manifest = etl.ingest_exports(spark, os.path.join(scratch_dir, "exports"), out, {"invoice_lines": INVOICE_LINES})
     assert [tuple(r) for r in manifest.collect()] == [("invoice_lines", 6, 2, 4)]
-    loaded = spark.read.parquet(os.path.join(out, "tables", "invoice_lines"))
+    loaded = etl.ingested_table(spark, out, "invoice_lines", INVOICE_LINES)
+    assert loaded.schema == INVOICE_LINES
     assert sorted(r["InvoiceLineId"] for r in loaded.collect()) == [1, 7]
-    reasons = sorted(r["reason"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
+    reasons = sorted(r["reason"] for r in etl.quarantined_rows(spark, out, "invoice_lines").collect())
     assert reasons == ["bad InvoiceId", "bad UnitPrice", "missing InvoiceLineId", "wrong number of fields"]
 
 
+def test_an_empty_export_is_counted_as_empty(spark, scratch_dir):
+    t = frames(spark)
+    csv_sink(t["invoice_lines"].limit(0), os.path.join(scratch_dir, "exports", "invoice_lines"))
+    manifest = etl.ingest_exports(spark, os.path.join(scratch_dir, "exports"), os.path.join(scratch_dir, "out"), {"invoice_lines": INVOICE_LINES})
+    assert [tuple(r) for r in manifest.collect()] == [("invoice_lines", 0, 0, 0)]
+
+
+def test_a_large_file_is_split_unless_fields_may_hold_line_breaks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "large")
+    assert csv_sink(spark.range(60_000).select("id", F.lit("x" * 40).alias("name")).coalesce(1), path) == 60_000
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    try:
+        parts = [csv_scan(spark, path, line_breaks=b).select(F.spark_partition_id()).distinct().count() for b in (False, True)]
+        rows = csv_scan(spark, path).agg(F.count("id"), F.count_distinct("id"), F.max("name")).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts[0] > 4 and parts[1] == 1
+    assert tuple(rows) == (60_000, 60_000, "x" * 40)
+
+
+def test_a_failed_load_leaves_the_database_as_it_was(spark, scratch_dir):
+    url = f"jdbc:derby:{os.path.join(scratch_dir, 'db')};create=true"
+    genres = frames(spark)["genres"]
+    jdbc.db_table_sink(genres, url, "genres")
+    broken = genres.withColumn("Name", F.when(F.col("GenreId") < 3, F.col("Name")).otherwise(F.raise_error(F.lit("made up for this test"))))
+    with pytest.raises(Exception, match="made up"):
+        jdbc.db_table_sink(broken, url, "genres")
+    assert _multiset(jdbc.db_table_scan(spark, url, "genres")) == _multiset(genres)
+    jdbc.db_table_sink(genres.limit(1), url, "genres")
+    assert jdbc.db_table_scan(spark, url, "genres").count() == 1
+    assert [r[0] for r in jdbc.db_list_tables(spark, url).collect()] == ["genres"]
+
+
 def test_csv_keeps_fractions_and_matches_columns_by_name(spark, scratch_dir):
     times = [("2024-01-02 03:04:05",), ("2024-01-02 03:04:05.000007",), ("2024-01-02 03:04:05.5",), (None,)]
     df = spark.createDataFrame(times, "at string").select(F.lit(1).alias("n"), F.col("at").cast("timestamp_ntz"), F.lit("x").alias("name"))
