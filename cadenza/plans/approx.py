@@ -1,9 +1,9 @@
 """Approximate aggregates for dashboards over very many invoices.
 
-Distinct counts over few, large groups use HyperLogLog++ sketches
-(`approx_count_distinct`), merged map-side so repeated rows and hot keys cost
-nothing extra; groups with small estimates are recounted exactly, because an
-off-by-one is already a large relative error there. Quantiles use Spark's
+Distinct counts over few, large groups use theta sketches, merged map-side so
+repeated rows and hot keys cost nothing extra. A sketch keeps up to 16,384 ids as
+they are, so smaller groups are counted exactly, where an off-by-one would
+already be a large relative error. Quantiles use Spark's
 Greenwald-Khanna summaries (`percentile_approx`), which always return a value
 of the input.
 
@@ -22,9 +22,9 @@ from cadenza.functions.money import money
 from cadenza.plans.common import customer_spend, unique_customers, unique_invoices, unique_lines
 from cadenza.sources.store import read_table, read_tables
 
-# Relative standard deviation of the distinct-count sketches. At 1% the chance of
-# an estimate off by more than 5% (five standard deviations) is negligible.
-DISTINCT_RSD = 0.01
+# A sketch of 2 ** SKETCH_SIZE ids counts up to that many exactly. Beyond, its relative standard
+# deviation is below 0.8%, so an estimate off by 5% is more than six deviations away.
+SKETCH_SIZE = 14
 
 # Rank accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -32,7 +32,7 @@ QUANTILE_ACCURACY = 10_000
 SPEND_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def approx_buyers_by_country(customers: DataFrame, invoices: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_buyers_by_country(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Estimated distinct buying customers per home country (NULL as 'Unknown').
 
     Sketches ignore repeats, so invoices are joined as they are, without removing copies first.
@@ -41,7 +41,8 @@ def approx_buyers_by_country(customers: DataFrame, invoices: DataFrame, rsd: flo
         "CustomerId", F.coalesce(F.col("Country"), F.lit("Unknown")).alias("country")
     )
     buyers = invoices.select("CustomerId").join(home, "CustomerId")
-    return buyers.groupBy("country").agg(F.approx_count_distinct("CustomerId", rsd).cast("double").alias("approx_buyers"))
+    sketches = buyers.groupBy("country").agg(F.theta_sketch_agg("CustomerId", SKETCH_SIZE).alias("sketch"))
+    return sketches.select("country", F.theta_sketch_estimate("sketch").cast("double").alias("approx_buyers"))
 
 
 def approx_track_reach(lines: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Approximate and learned queries, checked against exact answers computed in DuckDB or numpy."""
 
+import datetime
 import math
+import os
 
 import numpy as np
 import pytest
 
-from cadenza.plans import approx, learning
+from pyspark.sql import functions as F
+
+from cadenza.plans import activity, approx, learning
 from oracle import run_sql
 
 
@@ -131,3 +135,56 @@ def test_track_reach_matches_exact_sql(spark, base):
     from oracle import assert_same_rows
 
     assert_same_rows(approx.approx_track_reach_job(spark, base), run_sql(base, approx.APPROX_TRACK_REACH_SQL))
+
+
+def test_thousands_of_small_groups_are_counted_exactly(spark):
+    buyers = spark.range(60_000).selectExpr("id AS CustomerId", "CAST(id DIV 15 AS STRING) AS Country")
+    got = approx.approx_buyers_by_country(buyers, buyers.union(buyers))
+    assert got.count() == 4000 and got.where("approx_buyers <> 15").count() == 0
+
+
+ACTIVE_SQL = """
+WITH i AS (SELECT DISTINCT BillingCountry AS c, CAST(InvoiceDate AS DATE) AS d, CustomerId AS b FROM invoices WHERE InvoiceDate IS NOT NULL),
+p AS (SELECT c, CAST(d + CAST(k AS INTEGER) AS DATE) AS day, b FROM i, range({days}) r(k))
+SELECT c, day, COUNT(DISTINCT b) AS n FROM p WHERE day <= (SELECT MAX(d) FROM i) GROUP BY 1, 2
+"""
+
+
+@pytest.mark.parametrize("days", [30, 7])
+def test_active_buyers_in_any_deliveries(spark, base, scratch_dir, days):
+    invoices = spark.read.parquet(f"{base}/invoices.parquet")
+    target = os.path.join(scratch_dir, "daily")
+    for part in (F.col("InvoiceId") % 5 == 0, F.col("InvoiceId") % 5 > 0, F.col("InvoiceId") % 5 == 1):  # some twice
+        activity.add_daily_buyers(invoices.where(part), target)
+    got = {(r[0], r[1]): r[2] for r in activity.active_buyers_by_day(spark, target, days).collect()}
+    exact = run_sql(base, ACTIVE_SQL.format(days=days)).astype(object)
+    assert got == {(None if c != c else c, d.date()): n for c, d, n in exact.itertuples(index=False)}
+
+
+def auc(scores, labels):
+    ranks = scores.rank()
+    return (ranks[labels].sum() - labels.sum() * (labels.sum() + 1) / 2) / (labels.sum() * (~labels).sum())
+
+
+def test_repeat_buyers_on_a_later_period(spark, sf001):
+    scored = learning.predict_repeat_buyers_job(spark, sf001).toPandas()
+    truth = run_sql(sf001, """
+        WITH i AS (SELECT DISTINCT InvoiceId, CustomerId, InvoiceDate FROM invoices),
+        c AS (SELECT MAX(InvoiceDate) - INTERVAL 90 DAY AS cut FROM i)
+        SELECT CustomerId AS customer_id, COUNT_IF(InvoiceDate <= cut) AS n, COUNT_IF(InvoiceDate > cut) > 0 AS bought
+        FROM i, c GROUP BY 1 HAVING n > 0""")
+    both = scored.merge(truth, on="customer_id")
+    assert len(both) == len(scored) == len(truth) and scored["score"].between(0, 1).all()
+    bought = both["bought"].astype(bool)
+    assert auc(both["score"], bought) >= auc(both["n"], bought) - 0.03
+    assert abs(both["score"].mean() - bought.mean()) < 0.1
+
+
+def test_later_invoices_do_not_change_scores(spark, sf0001):
+    invoices = spark.read.parquet(f"{sf0001}/invoices.parquet")
+    cutoff = datetime.datetime(2024, 6, 1)
+    scores = [sorted(map(tuple, learning.predict_repeat_buyers(rows, cutoff).collect())) for rows in (invoices, invoices.where(F.col("InvoiceDate") <= F.lit("2024-06-01")))]
+    assert len(scores[0]) == len(scores[1]) > 0
+    assert all(a == b and abs(x - y) < 1e-6 for (a, x), (b, y) in zip(*scores))
+    assert learning.predict_repeat_buyers(invoices.limit(0)).count() == 0
+    assert {r.score for r in learning.predict_repeat_buyers(invoices, datetime.datetime(2021, 1, 3)).collect()} == {0.0}

@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.plans import history, warehouse
+from cadenza.plans import history, privacy, warehouse
 from cadenza.sources.catalogue import create_database, list_tables, replace_table, table_counts
 from fixture import frames
 from oracle import assert_same_rows, run_sql
@@ -108,3 +108,20 @@ def test_an_unfinished_export_is_not_read(spark, scratch_dir):
     assert history.read_history(spark, target, "CustomerId").count() == c.count()
     history.apply_export(spark, target, c.limit(1), datetime.date(2025, 2, 1), "CustomerId")
     assert history.read_history(spark, target, "CustomerId").where("valid_to IS NULL").count() == 1
+
+
+def test_copies_join_like_the_originals_and_hold_no_personal_data(spark, sf001, database):
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("store_customers", "invoices", "invoice_lines")}
+    for _ in range(2):
+        privacy.export_without_personal_data(t["store_customers"], t["invoices"], t["invoice_lines"], database, "made up")
+    copies = {n: spark.table(f"{database}.{n}") for n in list_tables(spark, database)}
+    assert {c for df in copies.values() for c in df.columns} == {
+        "customer_token", "country", "invoice_id", "invoice_date", "billing_country", "total", "InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity"
+    }
+    joined = copies["customers"].join(copies["invoices"], "customer_token").join(copies["invoice_lines"], F.col("invoice_id") == F.col("InvoiceId"))
+    original = t["store_customers"].distinct().join(t["invoices"].distinct(), "CustomerId").join(t["invoice_lines"].distinct(), "InvoiceId")
+    assert _multiset(joined.select("InvoiceLineId", "country")) == _multiset(original.select("InvoiceLineId", "Country"))
+
+
+def test_export_matches_equivalent_sql(spark, odd_dir):
+    assert_same_rows(privacy.export_without_personal_data_job(spark, odd_dir), run_sql(odd_dir, privacy.EXPORT_WITHOUT_PERSONAL_DATA_SQL))
