@@ -13,7 +13,8 @@ holding both. The k pairs with the largest counts are found like this:
 
 Every basket takes part in step 3; only items that cannot reach the top k are
 left out of the pairing. If the data make L small the pruning weakens, but the
-result stays exact.
+result stays exact. A very large basket is cut into tiles, and different tasks
+pair its tiles.
 """
 
 from __future__ import annotations
@@ -24,6 +25,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.relational import top_k
+from cadenza.sources.store import stored
+
+TILE = 1000
+
+
+def pairs_within(rows: DataFrame, group: list[str], item: str, a: str, b: str) -> DataFrame:
+    """Every pair a < b of items that share a group, once per shared group; NULL is no group.
+
+    A group of more than `TILE` items is cut into tiles. Each item goes to the pairs of its own
+    tile with every other one, so that no task pairs more than a tile with a tile at a time.
+    """
+    # Stored, so that the join below has no grouping under it and a huge group can be split.
+    large = stored(rows.groupBy(*group).count().where(F.col("count") > TILE), "large-groups")
+    tiles = F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1)).cast("int")
+    dealt = rows.join(large, group, "left").withColumn("tiles", tiles).select(
+        *group, item, F.pmod(F.xxhash64(item), "tiles").cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    )
+    left = dealt.withColumnsRenamed({item: a, "own": "tile_a", "other": "tile_b"})
+    right = dealt.withColumnsRenamed({item: b, "own": "tile_b", "other": "tile_a"})
+    return left.join(right, [*group, "tile_a", "tile_b"]).where(F.col(a) < F.col(b)).select(*group, a, b)
 
 
 def _pair_counts(baskets: DataFrame, basket: str, item: str, a: str, b: str) -> DataFrame:
@@ -59,7 +80,6 @@ def top_cooccurring_pairs(
     bound = int(kth["c"])
 
     candidates = support.filter(F.col("support") >= F.lit(bound)).select(item)
-    pairs = _pair_counts(baskets.join(candidates, item), basket, item, a, b).filter(
-        F.col("pair_count") >= F.lit(bound)
-    )
+    together = pairs_within(baskets.join(candidates, item), [basket], item, a, b)
+    pairs = together.groupBy(a, b).agg(F.count(F.lit(1)).alias("pair_count")).filter(F.col("pair_count") >= F.lit(bound))
     return top_k(pairs, [F.col("pair_count").desc(), F.col(a).asc(), F.col(b).asc()], k)

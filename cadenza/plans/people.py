@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.money import report_money
 from cadenza.functions.text import fold_text
 from cadenza.operators.components import connected_components
+from cadenza.operators.pairs import pairs_within
 from cadenza.plans.common import customer_spend, unique_customers
 from cadenza.session import ensure_checkpoint_dir
 from cadenza.sources.store import read_table, read_tables, stored
@@ -26,26 +27,20 @@ def duplicate_customer_candidates(customers: DataFrame) -> DataFrame:
     """Pairs of ids a < b with equal normalised email, or equal normalised first name, last name and country.
 
     Normalisation is Unicode NFC, lower case, surrounding white space removed.
-    Pairs come from equi-joins on the normalised keys, so only ids sharing a key
-    ever meet; NULL keys never match.
+    Only ids sharing a key ever meet, and a key that very many share is paired by
+    several tasks; NULL keys never match.
     """
-    keyed = unique_customers(customers, "Email", "FirstName", "LastName", "Country").select(
-        "CustomerId",
-        fold_text("Email").alias("e"),
-        fold_text("FirstName").alias("f"),
-        fold_text("LastName").alias("l"),
-        fold_text("Country").alias("c"),
+    keyed = stored(
+        unique_customers(customers, "Email", "FirstName", "LastName", "Country").select(
+            "CustomerId", fold_text("Email").alias("e"), fold_text("FirstName").alias("f"), fold_text("LastName").alias("l"), fold_text("Country").alias("c")
+        ),
+        "customer-keys",
     )
 
     def pairs(cols: list[str], flag: str) -> DataFrame:
         side = keyed.select("CustomerId", *cols).dropna(subset=cols)
-        a = side.withColumnRenamed("CustomerId", "customer_id_a")
-        b = side.withColumnRenamed("CustomerId", "customer_id_b")
-        return (
-            a.join(b, cols)
-            .filter(F.col("customer_id_a") < F.col("customer_id_b"))
-            .select("customer_id_a", "customer_id_b", F.lit(True).alias(flag))
-        )
+        found = pairs_within(side, cols, "CustomerId", "customer_id_a", "customer_id_b")
+        return found.select("customer_id_a", "customer_id_b", F.lit(True).alias(flag))
 
     both = pairs(["e"], "by_email").join(pairs(["f", "l", "c"], "by_name"), ["customer_id_a", "customer_id_b"], "full")
     return both.select(
@@ -97,7 +92,8 @@ def resolve_customer_identities(customers: DataFrame, invoices: DataFrame) -> Da
         F.when(F.col("Email").isNotNull(), F.array("Email")),
         F.when(F.col("FirstName").isNotNull() & F.col("LastName").isNotNull() & F.col("Country").isNotNull(), F.array("FirstName", "LastName", "Country")),
     )).alias("match")).where(F.col("match").isNotNull())
-    first = keys.groupBy("match").agg(F.min("CustomerId").alias("first"), F.count("match").alias("n")).where("n > 1")
+    # Stored, so that the join below has no grouping under it and an email of very many accounts can be split.
+    first = stored(keys.groupBy("match").agg(F.min("CustomerId").alias("first"), F.count("match").alias("n")).where("n > 1"), "first-accounts")
     links = keys.join(first, "match").select("CustomerId", "first")
     people = connected_components(links, stored)
     accounts = named.select("CustomerId").distinct().join(people, F.col("CustomerId") == F.col("node"), "left")

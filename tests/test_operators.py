@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from cadenza.operators.components import connected_components
-from cadenza.operators.pairs import top_cooccurring_pairs
+from cadenza.operators import pairs
+from cadenza.operators.pairs import pairs_within, top_cooccurring_pairs
 from cadenza.operators.relational import top_k, top_per_group
 from cadenza.plans import people
 from cadenza.sources.store import stored
@@ -46,6 +47,27 @@ def test_top_pairs_match_brute_force(spark):
         assert got == expected
 
 
+def test_a_huge_group_is_paired_by_several_tasks(spark):
+    rows = spark.range(3500).selectExpr("'hot' AS g", "id").union(spark.range(5).selectExpr("'small'", "id")).union(spark.range(2).selectExpr("NULL", "id"))
+    found = pairs_within(rows, ["g"], "id", "a", "b")
+    assert {r["g"]: r["count"] for r in found.distinct().groupBy("g").count().collect()} == {"hot": 3500 * 3499 // 2, "small": 10}
+    assert found.count() == 3500 * 3499 // 2 + 10
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        busy = found.where("g = 'hot'").groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert busy > 1
+
+
+def test_top_pairs_do_not_depend_on_tiles(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE", 2)
+    rows = spark.range(400).selectExpr("id % 40 AS basket", "(id * id + id DIV 7) % 23 AS item")
+    tiled = [tuple(r) for r in top_cooccurring_pairs(rows, "basket", "item", 30).collect()]
+    monkeypatch.setattr(pairs, "TILE", 1000)
+    assert tiled == [tuple(r) for r in top_cooccurring_pairs(rows, "basket", "item", 30).collect()]
+
+
 def test_top_k_and_top_per_group_keep_ties_only_when_asked(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 2, 5), ("a", 3, 4), ("b", 4, 1)], "g string, id int, v int")
     assert [r["id"] for r in top_k(df, [F.col("v").desc(), F.col("id").asc()], 2).collect()] == [1, 2]
