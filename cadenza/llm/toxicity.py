@@ -1,18 +1,18 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Every labelled example is a TF-IDF vector over a vocabulary of words and word beginnings
-(the first four bytes, which inflected forms share) that are tied to the label. A text is
-compared by exact cosine with the examples and takes the votes of the `neighbours` nearest,
-each weighted by a power of its similarity, against a small weight of the rate seen among
-examples that hold no such word. The votes are also the evidence: their ids are returned.
-
-The nearest examples are found with a block-max index: examples lie in blocks of 64, and for
-each term and block the largest weight is kept. The sum of those maxima bounds the similarity
-of a whole block, so blocks are read from the highest bound down until no bound reaches the
-neighbours already found. The result equals a comparison with every example.
-
-The model comes from a bounded number of labelled rows and is sent to every task. Texts are
-scored where they are read, whole, in one pass without a shuffle.
+Every labelled example is a TF-IDF vector of all its words and word beginnings (the first four
+bytes, which inflected forms share). A term counts for more if it occurs mostly in examples with
+the label. A text is compared by exact cosine with all examples and takes the votes of the
+`neighbours` nearest, weighted by their similarity. The votes are also the evidence: the ids of the
+nearest examples are returned.
+
+The nearest examples are found with a block-max inverted index. Examples lie in blocks of 64. The
+postings of rare terms are read first and give most of each similarity. What common terms can add
+to a block is bounded by their largest weights in it, so only blocks that can still reach the
+nearest ones are completed. The result equals a comparison with every example.
+
+The model comes from a bounded number of labelled rows, read once, and is sent to every task. Texts
+are scored where they are read, whole, in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ from cadenza.llm.storage import table
 from cadenza.llm.words import WordHasher
 
 BLOCK = 64
+#: A term is common if more than this share of the examples has it.
+COMMON = 1 / 32
+#: Weight of a term without any tie to the label; one that tells the label alone has 1 more.
+PLAIN = 0.03
 #: Chi-squared at one degree of freedom for p = 0.001.
 ASSOCIATED = 10.83
 RESULT = "score double, evidence array<struct<doc_id: bigint, similarity: double, label: int>>"
@@ -42,34 +46,33 @@ def text_terms(hasher: WordHasher, texts: pa.Array) -> Iterator[tuple[np.ndarray
         yield np.unique(np.concatenate((words.hashes[a:b], words.stems[a:b])), return_counts=True)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """term, examples and positive examples with it, summed per batch."""
+def _terms_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        found = [t for t, _ in text_terms(hasher, batch["text"])]
-        if not found:
-            continue
-        terms, at = np.unique(np.concatenate(found), return_inverse=True)
-        positive = np.repeat(labels, [len(t) for t in found])
-        yield pa.RecordBatch.from_arrays(
-            [terms.view(np.int64), np.bincount(at, minlength=len(terms)), np.bincount(at, positive, len(terms)).astype(np.int64)],
-            ["term", "n", "positive"],
-        )
+        found = list(text_terms(hasher, batch["text"]))
+        terms = pa.array([t.view(np.int64) for t, _ in found], pa.list_(pa.int64()))
+        counts = pa.array([n for _, n in found], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], terms, counts], ["doc_id", "label", "terms", "counts"])
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places starts[0], starts[0] + 1, ... of all runs one after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Index(NamedTuple):
-    """Examples by block, with the postings of a term in a block next to each other."""
+    """Examples in blocks; rare terms have postings, common ones a row with a weight for every example."""
 
     terms: np.ndarray  # vocabulary, sorted
-    idf: np.ndarray
+    scale: np.ndarray  # of each term: inverse document frequency and tie to the label
     ids: np.ndarray  # of the examples
     labels: np.ndarray
-    largest: np.ndarray  # weight by term and block
-    starts: np.ndarray  # of the postings by term and block, and their number
-    places: np.ndarray  # of each posting's example in its block
+    starts: np.ndarray  # of each term's postings, and their number
+    places: np.ndarray  # of each posting's example
     weights: np.ndarray
-    base: float  # rate of the label among examples without any term
+    rows: np.ndarray  # of common terms, -1 for rare ones
+    common: np.ndarray  # weight by row, block and place in the block
+    largest: np.ndarray  # weight by row and block
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Vocabulary positions and unit-length TF-IDF weights of a text's terms."""
@@ -77,121 +80,102 @@ class Index(NamedTuple):
             return np.zeros(0, np.int64), np.zeros(0)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
-        at, weights = at[known], (1 + np.log(counts[known])) * self.idf[at[known]]
+        at, weights = at[known], (1 + np.log(counts[known])) * self.scale[at[known]]
         return at, weights / max(np.sqrt((weights**2).sum()), 1e-12)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of the k nearest examples that share a term; ties by position."""
-        bounds = weights @ self.largest[at]
-        found, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(near) == k and bounds[block] < near[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(at, weights):
-                a, b = self.starts[t, block], self.starts[t, block + 1]
-                if b > a:
-                    scores[self.places[a:b]] += w * self.weights[a:b]
-            some = np.flatnonzero(scores)
-            found = np.concatenate((found, some + block * BLOCK))
-            near = np.concatenate((near, scores[some]))
-            best = np.lexsort((found, -near.round(9)))[:k]
-            found, near = found[best], near[best]
-        return found, near
-
-
-def build_index(terms: np.ndarray, idf: np.ndarray, rows: list[tuple[int, int, np.ndarray, np.ndarray]], base: float) -> Index:
-    """rows: id, label, vocabulary positions and weights of each example.
-
-    Examples are ordered by their heaviest term, so that blocks hold similar ones and their bounds are tight.
+        rows = self.rows[at]
+        rare, often = rows < 0, rows >= 0
+        sizes = self.starts[at[rare] + 1] - self.starts[at[rare]]
+        posting = _spread(self.starts[at[rare]], sizes)
+        blocks = self.common.shape[1]
+        scores = np.bincount(self.places[posting], np.repeat(weights[rare], sizes) * self.weights[posting], blocks * BLOCK).reshape(blocks, BLOCK)
+        # The k-th best block holds an example at least this near, so k examples are.
+        sure = scores.max(1)
+        bounds = sure + weights[often] @ self.largest[rows[often]]
+        least = np.partition(sure, -k)[-k] if blocks >= k else 0.0
+        left = np.flatnonzero(bounds >= least - 1e-6)
+        near = (scores[left] + np.tensordot(weights[often], self.common[np.ix_(rows[often], left)], 1)).ravel()
+        found = (left[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        some = np.flatnonzero(near > max(least - 1e-6, 0))
+        best = some[np.lexsort((found[some], -near[some].round(6)))[:k]]
+        return found[best], near[best]
+
+
+def build_index(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> Index:
+    """The index of examples that have `sizes` distinct terms each, all in one row in `terms`.
+
+    If no term is tied to the label beyond chance, as with few labels or one label only, nothing can
+    be learned and the index is empty.
     """
-    rows = sorted(rows, key=lambda r: (int(r[2][np.argmax(r[3])]), r[0]))
-    blocks = -(-len(rows) // BLOCK)
-    example = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
-    at = np.concatenate([r[2] for r in rows] or [np.zeros(0, np.int64)])
-    weights = np.concatenate([r[3] for r in rows] or [np.zeros(0)])
-    cell = at * (blocks + 1) + example // BLOCK
-    order = np.argsort(cell, kind="stable")
-    largest = np.zeros((len(terms), blocks))
-    np.maximum.at(largest, (at, example // BLOCK), weights)
-    starts = np.searchsorted(cell[order], np.arange(len(terms) * (blocks + 1))).reshape(len(terms), blocks + 1)
+    n, positive = len(ids), int(labels.sum())
+    vocabulary, at = np.unique(terms, return_inverse=True)
+    owner = np.repeat(np.arange(n), sizes)
+    held = np.bincount(at, minlength=len(vocabulary))
+    with_label = np.bincount(at, labels[owner], len(vocabulary))
+    rest = held - with_label
+    other = n - positive
+    spread = held * (n - held) * float(positive * other)
+    chi = (with_label * (other - rest) - rest * (positive - with_label)) ** 2 * n / np.maximum(spread, 1)
+    chi[with_label * other <= rest * positive] = 0
+    if not ((chi >= ASSOCIATED) & (held >= 3)).any():
+        vocabulary, ids, labels, at, owner, counts, held, chi = (x[:0] for x in (vocabulary, ids, labels, at, owner, counts, held, chi))
+    scale = np.log((n + 1) / held) * (PLAIN + np.sqrt(chi / max(n, 1)))
+    weights = (1 + np.log(counts)) * scale[at]
+    weights /= np.sqrt(np.bincount(owner, weights**2, n))[owner]
+    # Examples are ordered by their heaviest term, so that blocks hold similar ones and their bounds are tight.
+    by_weight = np.lexsort((-weights, owner))
+    heaviest = np.zeros(len(ids), np.int64)
+    first = by_weight[np.flatnonzero(np.diff(owner[by_weight], prepend=-1))]
+    heaviest[owner[first]] = at[first]
+    order = np.lexsort((ids, heaviest))
+    place = np.empty(len(ids), np.int64)
+    place[order] = np.arange(len(ids))
+    places = place[owner]
+    often = held > COMMON * n
+    rows = np.where(often, np.cumsum(often) - 1, -1)
+    blocks = -(-len(ids) // BLOCK)
+    common = np.zeros((int(often.sum()), blocks * BLOCK), np.float32)
+    dense = often[at]
+    common[rows[at[dense]], places[dense]] = weights[dense]
+    common = common.reshape(len(common), blocks, BLOCK)
+    sparse = np.flatnonzero(~dense)
+    sparse = sparse[np.argsort(at[sparse], kind="stable")]
+    starts = np.searchsorted(at[sparse], np.arange(len(vocabulary) + 1))
     return Index(
-        terms, idf, np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64),
-        largest, starts, (example % BLOCK)[order], weights[order], base,
+        vocabulary, scale, ids[order], labels[order], starts, places[sparse].astype(np.int32), weights[sparse].astype(np.float32),
+        rows, common, common.max(2, initial=0),
     )
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000, max_terms: int = 4096, min_examples: int = 3) -> Index:
-    """Learn from up to about `max_examples` labelled rows of `docs`.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 10_000) -> Index:
+    """Learn from up to about `max_examples` labelled rows of `docs`, each with all its terms."""
+    known = examples(docs, labels, label, max_examples).select(F.col("doc_id").cast("bigint").alias("doc_id"), "label", F.lower("text").alias("text"))
+    rows = known.mapInArrow(_terms_of_rows, "doc_id bigint, label int, terms array<bigint>, counts array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    terms, counts = (rows[c].combine_chunks() for c in ("terms", "counts"))
+    sizes = terms.value_lengths().to_numpy().astype(np.int64)
+    return build_index(rows["doc_id"].to_numpy(), rows["label"].to_numpy(), sizes, terms.flatten().to_numpy().view(np.uint64), counts.flatten().to_numpy())
 
-    The vocabulary holds the `max_terms` terms most strongly tied to the label of those that at
-    least `min_examples` examples have. Without labelled rows, or with one label only, it is
-    empty and every text gets the rate of the label (0 if there are no labels).
-    """
-    known = examples(docs, labels, label, max_examples).withColumn("text", F.lower("text"))
-    totals = known.agg(F.count("label"), F.sum("label")).first()
-    n, positive = totals[0], totals[1] or 0
-    if not 0 < positive < n:
-        return build_index(np.zeros(0, np.uint64), np.zeros(0), [], positive / max(n, 1))
-    counts = (
-        known.select("text", "label").mapInArrow(_count_terms, "term bigint, n bigint, positive bigint")
-        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
-        .where((F.col("n") >= min_examples) & (F.col("positive") * n > F.col("n") * 2 * positive))
-    )
-    a, b = F.col("positive"), F.col("n") - F.col("positive")
-    c, d = F.lit(float(positive)) - a, F.lit(float(n - positive)) - b
-    chi = (a * d - b * c) ** 2 * n / ((a + b) * (c + d) * (a + c) * (b + d))
-    chosen = counts.withColumn("chi", chi).where(F.col("chi") >= ASSOCIATED).orderBy(F.desc("chi"), "term").limit(max_terms).toPandas()
-    terms = chosen["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(terms)
-    terms, idf = terms[order], np.log((n + 1) / chosen["n"].to_numpy(np.float64)[order])
-    blank = build_index(terms, idf, [], 0.0)
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            found = [blank.vector(*x) for x in text_terms(hasher, batch["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["label"], pa.array([x[0] for x in found], pa.list_(pa.int64())), pa.array([x[1] for x in found], pa.list_(pa.float64()))],
-                ["doc_id", "label", "terms", "weights"],
-            )
-
-    rows = known.select(F.col("doc_id").cast("bigint"), "label", "text").mapInArrow(vectors, "doc_id bigint, label int, terms array<bigint>, weights array<double>")
-    plain = rows.where(F.size("terms") == 0).agg(F.count("label"), F.sum("label")).first()
-    held = rows.where(F.size("terms") > 0).toPandas()
-    held = [(r.doc_id, r.label, np.asarray(r.terms), np.asarray(r.weights)) for r in held.itertuples(index=False)]
-    return build_index(terms, idf, held, ((plain[1] or 0) + 1) / (plain[0] + 2) if plain[0] else positive / n)
-
-
-def judged(spark: SparkSession, index: Index, neighbours: int = 15, power: float = 3.0, doubt: float = 0.3, evidence: int = 3):
+
+def judged(spark: SparkSession, index: Index, neighbours: int = 15, doubt: float = 0.05, evidence: int = 3):
     """A function from a text column to `score` (0 to 1) and `evidence`, the nearest examples.
 
-    `doubt` is the weight of the base rate against the votes: one exact match counts 1. Null and
-    empty texts, and texts without any term of the vocabulary, get the base rate and no evidence.
+    `doubt` is the weight against the label beside the votes: one exact match counts 1. Null and
+    empty texts, and texts that share no term with any example, score 0 without evidence.
     """
-    shared = spark.sparkContext.broadcast(index)
+    shared = spark.sparkContext.broadcast(tuple(index))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, hasher = shared.value, WordHasher()
-        slots = np.zeros(1 << 16, bool)  # most words are none of the vocabulary, which this tells quickly
-        slots[index.terms & np.uint64(0xFFFF)] = True
+        index, hasher = Index(*shared.value), WordHasher()
         for texts in batches:
-            words = hasher(texts)
-            scores, shown = np.full(len(texts), index.base), [[] for _ in range(len(texts))]
-            hits = []
-            for hashes in (words.hashes, words.stems):
-                at = np.flatnonzero(slots[hashes & np.uint64(0xFFFF)])
-                hits.append((np.searchsorted(words.offsets, at, "right") - 1, hashes[at]))
-            rows, terms = (np.concatenate(x) for x in zip(*hits))
-            order = np.argsort(rows, kind="stable")
-            rows, terms = rows[order], terms[order]
-            for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows)) + 1):
-                at, weights = index.vector(*np.unique(terms[part], return_counts=True))
+            scores, shown = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+            for row, terms in enumerate(text_terms(hasher, texts)):
+                at, weights = index.vector(*terms)
                 if not len(at):
                     continue
                 found, near = index.nearest(at, weights, neighbours)
-                votes, row = near**power, rows[part[0]]
-                scores[row] = (votes @ index.labels[found] + doubt * index.base) / (votes.sum() + doubt)
+                scores[row] = near @ index.labels[found] / (near.sum() + doubt)
                 shown[row] = [{"doc_id": int(index.ids[i]), "similarity": float(s), "label": int(index.labels[i])} for i, s in zip(found[:evidence], near)]
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
             yield pa.StructArray.from_arrays([pa.array(scores.clip(0, 1)), pa.array(shown, kind)], ["score", "evidence"])
@@ -205,7 +189,7 @@ def judged(spark: SparkSession, index: Index, neighbours: int = 15, power: float
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Score every document, learning from three of four labelled rows.
 
-    `held_out` marks the rows from which nothing was learned. Null and empty texts get the base rate.
+    `held_out` marks the rows from which nothing was learned. Null and empty texts score 0.
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 4) == 2
@@ -215,6 +199,9 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, with all their columns."""
+    """The rows of `docs` that score below `threshold`, with all their columns.
+
+    All rows stay if the labels are too few or too much alike to learn from.
+    """
     judge = judged(docs.sparkSession, fit(docs, labels))
     return docs.where(judge(F.col("text"))["score"] < threshold)

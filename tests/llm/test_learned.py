@@ -51,22 +51,34 @@ def test_toxicity(spark, sample, documents):
 
 def test_block_search_equals_comparing_all():
     rng = np.random.default_rng(3)
-    terms = np.arange(40, dtype=np.uint64)
-    rows = []
-    for k in range(700):
-        at = np.sort(rng.choice(40, rng.integers(1, 6), replace=False))
-        weights = rng.random(len(at))
-        rows.append((k, int(rng.integers(2)), at, weights / np.linalg.norm(weights)))
-    index = toxicity.build_index(terms, np.ones(40), rows, 0.1)
-    dense = np.zeros((700, 40))
-    for k, _, at, weights in rows:
-        dense[k, at] = weights
-    for _ in range(50):
-        at = np.sort(rng.choice(40, 4, replace=False))
-        weights = rng.random(4)
+    labels = rng.integers(0, 2, 700)
+    # Terms 0 to 9 are common, 10 tells the label, and the others are rare.
+    held = [np.unique(np.concatenate((rng.integers(0, 10, 6), rng.integers(11, 400, rng.integers(1, 9)), [10][: labels[k]]))) for k in range(700)]
+    counts = [rng.integers(1, 5, len(t)) for t in held]
+    index = toxicity.build_index(np.arange(700), labels, np.array([len(t) for t in held]), np.concatenate(held).astype(np.uint64), np.concatenate(counts))
+    assert (index.rows >= 0).any() and (index.rows < 0).any() and sorted(index.ids) == list(range(700))
+
+    def dense(terms, n):
+        at, weights = index.vector(terms.astype(np.uint64), n)
+        assert len(at) == len(terms)  # every term of every example is in the index
+        return np.bincount(at, weights, len(index.terms))
+
+    vectors = np.array([dense(t, n) for t, n in zip(held, counts)])
+    for k in range(100):
+        some = rng.random(len(held[k])) < 0.7
+        some[0] = True
+        at, weights = index.vector(held[k][some].astype(np.uint64), counts[k][some])
         found, near = index.nearest(at, weights, 10)
-        assert np.allclose(near, np.sort(dense[:, at] @ weights)[::-1][:10])
-        assert np.allclose(dense[index.ids[found]][:, at] @ weights, near)
+        every = vectors[:, at] @ weights
+        assert np.allclose(near, np.sort(every)[::-1][:10], atol=1e-5)
+        assert np.allclose(every[index.ids[found]], near, atol=1e-5)
+
+
+def test_too_few_labels_keep_every_document(spark, documents):
+    docs = documents([prose(k, 40) for k in range(40)])
+    for marks in ([1] * 3, [0, 1] * 4, [1] * 40, [0] * 40, []):
+        labels = spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int")
+        assert toxicity.without_toxic(docs, labels).count() == 40
 
 
 def test_quality(spark, sample, documents):
