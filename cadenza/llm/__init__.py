@@ -3,7 +3,8 @@
 Each module holds one operator over a table of documents, pages or conversations;
 `corpus_pipeline.py` beside the package chains five of them. Functions that run inside
 tasks are sent to the executors by value, so these need NumPy, PyArrow and the libraries
-an operator names, but not this package.
+an operator names. Only `language` and `decontamination`, whose models are objects of their own,
+need this package on the executors, too (`--py-files` or installed).
 """
 
 import sys

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.storage import ROW, stored, table, with_row_keys
+from cadenza.llm.storage import stored, table, with_row_keys
 from cadenza.llm.words import WordHasher, mixed
 
 MASKS = ((0, 1, 3, 4, 5, 6), (0, 1, 2, 6, 9, 10), (0, 1, 5, 7, 9, 10))
@@ -133,7 +133,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, also if its id is null or repeated.
     """
-    rows = with_row_keys(docs)
-    passages = benchmark_passages(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    rows, key = with_row_keys(docs)
+    passages = benchmark_passages(rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
     found = stored(passages.select(F.col("doc_id").alias("found")).distinct(), "contaminated")
-    return rows.join(found, rows[ROW] == found["found"], "left_anti").drop(ROW)
+    return rows.join(found, rows[key] == found["found"], "left_anti").drop(key)

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.storage import ROW, stored, table, with_row_keys
+from cadenza.llm.storage import stored, table, with_row_keys
 from cadenza.operators.components import connected_components
 
 SEGMENTS, SEGMENT_BITS = 16, 4
@@ -167,11 +167,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id come after all others. Of rows that repeat the smallest id, one stays.
     """
-    rows = with_row_keys(docs)
-    groups = near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias("member"), "component_id")
-    members = stored(groups.join(rows.select(ROW, "doc_id"), F.col("member") == F.col(ROW)).select("component_id", "doc_id", "member"), "group-members")
+    rows, key = with_row_keys(docs)
+    groups = near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias("member"), "component_id")
+    members = stored(groups.join(rows.select(key, "doc_id"), F.col("member") == F.col(key)).select("component_id", "doc_id", "member"), "group-members")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "member"))["member"]
     # Stored, so that the join below has no grouping under it and a huge group can be split.
     kept = stored(members.groupBy("component_id").agg(first.alias("kept"), F.count("member").alias("n")).where("n > 1"), "kept-rows")
     gone = members.join(kept, "component_id").where("member <> kept").select(F.col("member").alias("gone"))
-    return rows.join(gone, rows[ROW] == gone["gone"], "left_anti").drop(ROW)
+    return rows.join(gone, rows[key] == gone["gone"], "left_anti").drop(key)

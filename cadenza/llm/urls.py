@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.storage import stored, table
 
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
+LINK = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*["']?([^"'\s>]+)"""
+#: Only a link that begins like this names a host; others stay on their own, whatever they hold further on.
+NAMES_HOST = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//"
 
 
 class Rule(NamedTuple):
@@ -61,7 +63,8 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def host_links(pages: DataFrame) -> DataFrame:
     """`source`, `target` and `pages` that link from one host to the other; links without a host stay on their own."""
     links = F.regexp_extract_all("html", F.lit(LINK), 1)
-    targets = F.array_distinct(F.transform(links, lambda u: F.when(F.startswith(u, F.lit("//")), host_of(F.concat(F.lit(":"), u))).otherwise(host_of(u))))
+    whole = lambda u: F.when(F.startswith(u, F.lit("//")), F.concat(F.lit(":"), u)).otherwise(u)
+    targets = F.array_distinct(F.transform(links, lambda u: F.when(u.rlike(NAMES_HOST), host_of(whole(u))).otherwise("")))
     found = pages.select(host_of("url").alias("source"), targets.alias("targets"))
     # Counted per host and list of targets first: most pages of a host link to the same ones.
     found = found.groupBy("source", "targets").agg(F.count("source").alias("pages")).select("source", F.explode("targets").alias("target"), "pages")

@@ -76,6 +76,13 @@ def test_url_rules_and_spread_trust(spark):
     assert judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_a_link_names_a_host_only_at_its_start(spark):
+    links = ["/login?next=https://bad.example/x", "more?u=//bad.example/", "HTTPS://Other.test/", "//friend.test", "mailto:me@bad.example"]
+    html = "".join(f'<a href="{u}">' for u in links) + '<a data-href="http://bad.example/">'
+    pages = spark.createDataFrame([("http://good.test/", html)], "url string, html string")
+    assert {r.target for r in host_links(pages).collect()} == {"good.test", "other.test", "friend.test"}
+
+
 def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many(spark):
     pages = [(k, f"http://farm{k}.test/", '<a href="/more"><a href="http://bad.example/">') for k in range(50)]
     pages += [(50, "http://bad.example/", ""), (51, "http://other.test/", '<a href="http://friend.test/">')]

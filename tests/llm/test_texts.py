@@ -132,6 +132,29 @@ def test_the_last_stage_returns_the_tokens(spark, documents, ranks, monkeypatch)
     assert np.frombuffer(row.token_ids, "<u4").tolist() == [*tokenizer(ranks)(text), 2]
 
 
+def test_columns_with_the_names_of_row_keys_survive(spark, documents):
+    docs = documents([prose(1, 60), prose(1, 60), prose(2, 60)]).selectExpr("*", "doc_id AS _row", "'x' AS _ROW_")
+    benchmark = spark.createDataFrame([(1, prose(2, 60))], "item_id long, text string")
+    kept = without_benchmark(without_near_duplicates(docs), benchmark)
+    assert kept.columns == docs.columns and [(r.doc_id, r._row, r._ROW_) for r in kept.collect()] == [(0, 0, "x")]
+
+
+def test_the_whole_pipeline_on_a_small_folder(spark, documents, ranks, monkeypatch, scratch_dir):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(ranks))
+    texts = [prose(k, 60) for k in range(40)] + [prose(20, 60), f"{prose(90, 30)} {prose(91, 30)}", None]
+    texts[:12] = [f"{t} grobnik" for t in texts[:12]]  # a made-up insult
+    tables = {
+        "documents": documents(texts), "benchmark": spark.createDataFrame([(1, prose(91, 30))], "item_id long, text string"),
+        "labels": spark.createDataFrame([(k, int(k < 12)) for k in range(40)], "doc_id long, toxic int"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == set(range(12, 40))
+    for name, rows in tables.items():
+        rows.limit(0).write.mode("overwrite").parquet(f"{scratch_dir}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
 def test_replaced_words_do_not_hide_a_benchmark_item(spark, documents):
     item = prose(3, 30).split()
     changed = [w if k % 6 else "other" for k, w in enumerate(item)]
