@@ -17,22 +17,27 @@ from cadenza.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents like those that `labels` marks as toxic go; all stay if the labels teach nothing."""
     return without_toxic(docs, table(spark, folder, "labels"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Texts without a letter go, and those unlike every language that `lang` names."""
     return with_known_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates stays."""
     return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold a passage of `benchmark` go."""
     return without_benchmark(docs, table(spark, folder, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents as pieces of full token sequences; a null text counts as empty."""
     return packed_documents(docs)
 
 
