@@ -7,9 +7,9 @@ the label. A text is compared by exact cosine with all examples and takes the vo
 nearest examples are returned.
 
 The nearest examples are found with a block-max inverted index. Examples lie in blocks of 64. The
-postings of rare terms are read first and give most of each similarity. What common terms can add
-to a block is bounded by their largest weights in it, so only blocks that can still reach the
-nearest ones are completed. The result equals a comparison with every example.
+postings of rare terms are read first. What common terms can add to a block is bounded by their
+largest weights in it, so only blocks that can still reach the nearest ones are completed, for
+several texts at a time. The result equals a comparison with every example.
 
 The model comes from a bounded number of labelled rows, read once, and is sent to every task. Texts
 are scored where they are read, whole, in one pass without a shuffle.
@@ -30,8 +30,10 @@ from cadenza.llm.storage import table
 from cadenza.llm.words import WordHasher
 
 BLOCK = 64
+#: So many texts are compared at a time.
+TEXTS = 64
 #: A term is common if more than this share of the examples has it.
-COMMON = 1 / 32
+COMMON = 1 / 16
 #: Weight of a term without any tie to the label; one that tells the label alone has 1 more.
 PLAIN = 0.03
 #: Chi-squared at one degree of freedom for p = 0.001.
@@ -83,24 +85,32 @@ class Index(NamedTuple):
         at, weights = at[known], (1 + np.log(counts[known])) * self.scale[at[known]]
         return at, weights / max(np.sqrt((weights**2).sum()), 1e-12)
 
-    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and similarities of the k nearest examples that share a term; ties by position."""
-        rows = self.rows[at]
-        rare, often = rows < 0, rows >= 0
-        sizes = self.starts[at[rare] + 1] - self.starts[at[rare]]
-        posting = _spread(self.starts[at[rare]], sizes)
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and similarities of the k nearest examples that share a term with each text; ties by position."""
         blocks = self.common.shape[1]
-        scores = np.bincount(self.places[posting], np.repeat(weights[rare], sizes) * self.weights[posting], blocks * BLOCK).reshape(blocks, BLOCK)
+        scores = np.zeros((len(texts), blocks, BLOCK), np.float32)
+        often = np.zeros((len(texts), len(self.common)), np.float32)
+        for text, (at, weights) in enumerate(texts):
+            rows = self.rows[at]
+            rare = rows < 0
+            often[text, rows[~rare]] = weights[~rare]
+            starts = self.starts[at[rare]]
+            sizes = self.starts[at[rare] + 1] - starts
+            posting = _spread(starts, sizes)
+            found = np.bincount(self.places[posting], np.repeat(weights[rare], sizes) * self.weights[posting], blocks * BLOCK)
+            scores[text] = found.reshape(blocks, BLOCK)
         # The k-th best block holds an example at least this near, so k examples are.
-        sure = scores.max(1)
-        bounds = sure + weights[often] @ self.largest[rows[often]]
-        least = np.partition(sure, -k)[-k] if blocks >= k else 0.0
-        left = np.flatnonzero(bounds >= least - 1e-6)
-        near = (scores[left] + np.tensordot(weights[often], self.common[np.ix_(rows[often], left)], 1)).ravel()
-        found = (left[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        some = np.flatnonzero(near > max(least - 1e-6, 0))
-        best = some[np.lexsort((found[some], -near[some].round(6)))[:k]]
-        return found[best], near[best]
+        sure = scores.max(2, initial=0)
+        least = np.partition(sure, -k, axis=1)[:, -k] if blocks >= k else np.zeros(len(texts))
+        left = np.flatnonzero((sure + often @ self.largest >= least[:, None] - 1e-5).any(0))
+        rest = self.common if len(left) == blocks else self.common[:, left]
+        near = scores[:, left].reshape(len(texts), -1) + often @ rest.reshape(len(rest), -1)
+        places = (left[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        for row in near:
+            last = np.partition(row, -k)[-k] if len(row) > k else 0
+            some = np.flatnonzero((row >= last - 1e-6) & (row > 0))
+            best = some[np.lexsort((some, -row[some].round(6)))[:k]]
+            yield places[best], row[best].astype(np.float64)
 
 
 def build_index(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> Index:
@@ -144,12 +154,12 @@ def build_index(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: n
     sparse = sparse[np.argsort(at[sparse], kind="stable")]
     starts = np.searchsorted(at[sparse], np.arange(len(vocabulary) + 1))
     return Index(
-        vocabulary, scale, ids[order], labels[order], starts, places[sparse].astype(np.int32), weights[sparse].astype(np.float32),
-        rows, common, common.max(2, initial=0),
+        vocabulary, scale.astype(np.float32), ids[order], labels[order], starts.astype(np.int32), places[sparse].astype(np.int32),
+        weights[sparse].astype(np.float32), rows.astype(np.int32), common, common.max(2, initial=0),
     )
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 10_000) -> Index:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 4000) -> Index:
     """Learn from up to about `max_examples` labelled rows of `docs`, each with all its terms."""
     known = examples(docs, labels, label, max_examples).select(F.col("doc_id").cast("bigint").alias("doc_id"), "label", F.lower("text").alias("text"))
     rows = known.mapInArrow(_terms_of_rows, "doc_id bigint, label int, terms array<bigint>, counts array<int>").toArrow().sort_by("doc_id").combine_chunks()
@@ -170,13 +180,11 @@ def judged(spark: SparkSession, index: Index, neighbours: int = 15, doubt: float
         index, hasher = Index(*shared.value), WordHasher()
         for texts in batches:
             scores, shown = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-            for row, terms in enumerate(text_terms(hasher, texts)):
-                at, weights = index.vector(*terms)
-                if not len(at):
-                    continue
-                found, near = index.nearest(at, weights, neighbours)
-                scores[row] = near @ index.labels[found] / (near.sum() + doubt)
-                shown[row] = [{"doc_id": int(index.ids[i]), "similarity": float(s), "label": int(index.labels[i])} for i, s in zip(found[:evidence], near)]
+            for start in range(0, len(texts) if len(index.ids) else 0, TEXTS):
+                vectors = [index.vector(*terms) for terms in text_terms(hasher, texts.slice(start, TEXTS))]
+                for row, (found, near) in enumerate(index.nearest(vectors, neighbours), start):
+                    scores[row] = near @ index.labels[found] / (near.sum() + doubt)
+                    shown[row] = [{"doc_id": int(index.ids[i]), "similarity": float(s), "label": int(index.labels[i])} for i, s in zip(found[:evidence], near)]
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
             yield pa.StructArray.from_arrays([pa.array(scores.clip(0, 1)), pa.array(shown, kind)], ["score", "evidence"])
 

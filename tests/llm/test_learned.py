@@ -68,7 +68,7 @@ def test_block_search_equals_comparing_all():
         some = rng.random(len(held[k])) < 0.7
         some[0] = True
         at, weights = index.vector(held[k][some].astype(np.uint64), counts[k][some])
-        found, near = index.nearest(at, weights, 10)
+        (found, near), _ = index.nearest([(at, weights), (at[:1], weights[:1])], 10)
         every = vectors[:, at] @ weights
         assert np.allclose(near, np.sort(every)[::-1][:10], atol=1e-5)
         assert np.allclose(every[index.ids[found]], near, atol=1e-5)
