@@ -4,11 +4,12 @@ A turn is written as `<|im_start|>role`, a line break, its text and `<|im_end|>`
 line break. In roles and texts every `<|` becomes `<||`, so no text can imitate a mark, and
 taking one bar away gives the text back.
 
-Long conversations are cut between turns. Prefix sums of the turns' estimated tokens choose the
-windows: turns that lie in the same stretch of new tokens share one, and a turn across the end
-of a stretch gets its own. Each window begins with the conversation's system turn and with the
-last turns before it, up to a limit; these are repeated for context only. The loss covers the
-text of each assistant turn in the one window where the turn is new.
+Long conversations are cut between turns. Prefix sums of the turns' tokens choose the windows:
+turns that begin in the same stretch of new tokens share one. The last of them may reach into the
+room for repeated turns; if it is longer than that, it gets a window of its own. Each window begins
+with the conversation's system turn and with the last turns before it, as far as there is room;
+these are repeated for context only. The loss covers the text of each assistant turn in the one
+window where the turn is new.
 
 Everything is built from column functions and windows over a conversation's turns.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-#: Tokens of the marks around each turn.
+#: Tokens around each turn's text, when the tokenizer has the two marks as tokens of their own.
 MARKS = 6
 
 
@@ -40,39 +41,48 @@ def unescape_role(role: Column) -> Column:
     return unescape(F.replace(role, F.lit("<|n|>"), F.lit("\n")))
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A quarter of the UTF-8 bytes: about what a byte-level BPE needs for prose."""
-    return F.ceil(F.octet_length(text) / 4)
+def most_tokens(text: Column) -> Column:
+    """How many tokens a byte-level BPE needs at most for usual text: the bytes outside ASCII and the
+    pieces of up to four letters or two digits. Prose in English has about two thirds as many."""
+    pieces = F.length(F.regexp_replace(text, r"(?s) ?[A-Za-z]{1,4}|[0-9]{1,2}|.", "."))
+    return pieces + F.octet_length(text) - F.length(text)
 
 
-def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 512, tokens=estimated_tokens) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 512, tokens=most_tokens) -> DataFrame:
     """One row per window: `conv_id`, `window` (ascending), `text`, `loss` and `repeated`.
 
     `turns` has a row per turn: `conv_id`, `turn`, `role`, `text`. Turns are ordered by number,
     then role and text; repeated rows are turns of their own, and null roles and texts are
     empty. `loss` lists start and length, in characters of `text`, of what is to be learned;
     `repeated` counts the leading turns that are there for context. `budget` bounds a window's
-    tokens, `history` the repeated ones among them; a system turn comes on top if it is longer
-    than a quarter of the budget, and a single turn longer than the rest is never cut.
+    tokens as `tokens` counts them, `history` the repeated ones among them. What a system turn
+    has beyond a quarter of the budget comes on top, and a single turn longer than the rest is
+    never cut: it stands alone after the system turn.
     """
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("size", (tokens(F.col("text")) + MARKS).cast("bigint")).withColumns(
+    rows = rows.withColumn("size", (tokens(escape(F.col("text"))) + MARKS).cast("bigint")).withColumns(
         {"place": F.row_number().over(by_turn), "end": F.sum("size").over(by_turn.rowsBetween(Window.unboundedPreceding, 0))}
     )
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     whole = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("system", F.first(F.when(is_system, F.struct("role", "text", "size"))).over(whole))
-    fresh = F.lit(budget - history) - F.least(F.coalesce("system.size", F.lit(0)), F.lit(budget // 4))
-    begin, last = F.floor((F.col("end") - F.col("size")) / fresh), F.floor((F.col("end") - 1) / fresh)
+    room = F.lit(budget) - F.least(F.coalesce("system.size", F.lit(0)), F.lit(budget // 4))
+    fresh = room - history
+    rows = rows.withColumns({"begins": F.col("end") - F.col("size"), "room": room})
+    stretch = F.floor(F.col("begins") / fresh)
+    alone = F.col("end") > (stretch + 1) * fresh + history
     before = Window.partitionBy("conv_id").orderBy("begins").rangeBetween(-history, -1)
-    rows = rows.withColumns({"window": 2 * last + (begin == last).cast("int"), "begins": F.col("end") - F.col("size")})
-    rows = rows.withColumn("before", F.collect_list(F.when(~is_system, F.struct("role", "text"))).over(before))
+    rows = rows.withColumn("window", 2 * stretch + alone.cast("int"))
+    rows = rows.withColumn("before", F.collect_list(F.when(~is_system, F.struct("role", "text", "begins"))).over(before))
     windows = rows.groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("new"),
         F.min_by("before", "place").alias("before"),
         F.min_by(F.when(F.col("place") > 1, F.struct("system.role", "system.text")), "place").alias("system"),
+        (F.max("end") - F.min("room")).alias("from"),
     )
+    fits = F.filter("before", lambda t: t["begins"] >= F.col("from"))
+    windows = windows.withColumn("before", F.transform(fits, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))))
     system = F.when(F.col("system.role").isNotNull(), F.array("system")).otherwise(F.array().cast("array<struct<role:string,text:string>>"))
     part = lambda t, new: F.struct(
         F.concat(F.lit(START), escape_role(t["role"]), F.lit("\n")).alias("head"), escape(t["text"]).alias("body"),

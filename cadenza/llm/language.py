@@ -139,10 +139,10 @@ def identified(spark: SparkSession, model: Model, close: float = 0.05):
     A text that is null or has no letter is `und` with score 0, as is every text if no language
     was learned. `ambiguous` means that the two least losses differ by less than `close`.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(tuple(model))  # plain data, readable without this package
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
+        model = Model(*shared.value)
         for texts in batches:
             langs, scores, unclear = [], [np.zeros(0)], [np.zeros(0, bool)]
             for _, counts in ngram_counts(texts) if model.languages else ():

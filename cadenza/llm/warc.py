@@ -146,7 +146,10 @@ def read_records(index: DataFrame) -> DataFrame:
                 at = stop
 
     part = F.floor(F.col("offset") / PART)
-    ranges = index.select("file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    # The index is small; the number of tasks follows from the records behind it.
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 0) // PART) or 1
+    tasks = max(tasks, min(index.sparkSession.sparkContext.defaultParallelism, index.select("file", part).distinct().count()))
+    ranges = index.select("file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions("file", "offset")
     return ranges.mapInArrow(read, RECORDS)
 
 

@@ -1,6 +1,10 @@
 """Archives and conversations round trip; URL rules and spread trust on a hand-made web."""
 
 import hashlib
+import os
+import random
+
+import tokenizers
 
 from cadenza.llm import chat, warc
 from cadenza.llm.urls import host_links, judge_urls, spread
@@ -99,3 +103,24 @@ def test_trust_settles_at_the_fixed_point(spark):
     for _ in range(200):
         trust = {"a": 0.15 + 0.85 * trust["c"] / 2, "b": 0.85 * (trust["a"] + trust["c"] / 2), "c": 0.85 * trust["b"]}
     assert all(abs(found[h] - trust[h]) < 1e-3 for h in trust)
+
+
+def test_windows_keep_their_budget_and_are_filled(spark):
+    encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.add_special_tokens(["<|im_start|>", "<|im_end|>"])
+    rng = random.Random(2)
+    # Made-up turns in three kinds of text.
+    kinds = {
+        1: lambda: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(rng.randint(5, 250))),
+        2: lambda: "\n".join(f"    if x{k} != {rng.getrandbits(20)}:\n        return self._parts[{k}]->{{y}}" for k in range(rng.randint(1, 9))),
+        3: lambda: " ".join(rng.choices("the a quick answer explains international questions about rivers and mountains".split(), k=rng.randint(3, 200))) + ".",
+    }
+    turns = [(c, k, ("user", "assistant")[k % 2] if k else "system", text() if k else "Be brief.") for c, text in kinds.items() for k in range(120)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(table, budget=2048, history=512).orderBy("conv_id", "window").collect()
+    sizes = {c: [len(encoder.encode(w.text, add_special_tokens=False).ids) for w in windows if w.conv_id == c] for c in kinds}
+    assert all(max(s) <= 2048 for s in sizes.values()), sizes
+    new = [w.text.count(chat.START) - w.repeated for w in windows]
+    # Only a turn longer than the room for history may stand alone; the first conversation has such turns.
+    assert all(n > 1 for n, w, after in zip(new, windows, windows[1:]) if 1 < w.conv_id == after.conv_id)
+    assert all(sum(s) / len(s) > 2048 * 0.45 for s in sizes.values()), sizes
