@@ -43,7 +43,7 @@ def unescape_role(role: Column) -> Column:
 
 def most_tokens(text: Column) -> Column:
     """How many tokens a byte-level BPE needs at most for usual text: the bytes outside ASCII and the
-    pieces of up to four letters or two digits. Prose in English has about two thirds as many."""
+    pieces of up to four letters or two digits. Prose in English has about half as many."""
     pieces = F.length(F.regexp_replace(text, r"(?s) ?[A-Za-z]{1,4}|[0-9]{1,2}|.", "."))
     return pieces + F.octet_length(text) - F.length(text)
 

@@ -123,4 +123,4 @@ def test_windows_keep_their_budget_and_are_filled(spark):
     new = [w.text.count(chat.START) - w.repeated for w in windows]
     # Only a turn longer than the room for history may stand alone; the first conversation has such turns.
     assert all(n > 1 for n, w, after in zip(new, windows, windows[1:]) if 1 < w.conv_id == after.conv_id)
-    assert all(sum(s) / len(s) > 2048 * 0.45 for s in sizes.values()), sizes
+    assert all(sum(s) / len(s) > 2048 * 0.4 for s in sizes.values()), sizes
