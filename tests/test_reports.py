@@ -2,7 +2,7 @@
 
 import pytest
 
-from cadenza.plans import baskets, catalog, countries, customers, people, quality, trends
+from cadenza.plans import baskets, catalog, charts, countries, customers, people, quality, royalties, trends
 from oracle import assert_same_rows, run_sql
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     ("artist_revenue_trend", trends.artist_revenue_trend_job, trends.ARTIST_REVENUE_TREND_SQL, False),
     ("customer_cohort_retention", trends.customer_cohort_retention_job, trends.CUSTOMER_COHORT_RETENTION_SQL, False),
     ("revenue_rollup_by_period", trends.revenue_rollup_by_period_job, trends.REVENUE_ROLLUP_BY_PERIOD_SQL, False),
+    ("composer_royalties", royalties.composer_royalties_job, royalties.COMPOSER_ROYALTIES_SQL, False),
+    ("weekly_track_chart", charts.weekly_track_chart_job, charts.WEEKLY_TRACK_CHART_SQL, False),
 ]
 
 
@@ -51,3 +53,18 @@ CASES = [
 def test_matches_equivalent_sql(spark, request, which, name, job, sql, ordered):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), run_sql(base, sql), ordered=ordered)
+
+
+def test_shares_of_composers_add_up_to_the_cent(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, 1, "1.00", 1), (2, 1, 2, "-0.50", 1), (3, 1, 3, "0.99", 2), (4, 1, 9, "0.10", 1), (5, 1, 4, None, 1), (6, 7, 1, "5.00", 1)],
+        "InvoiceLineId int, InvoiceId int, TrackId int, UnitPrice string, Quantity int",
+    )
+    invoices = spark.createDataFrame([(1, "2024-05-06")], "InvoiceId int, InvoiceDate string").selectExpr("InvoiceId", "CAST(InvoiceDate AS TIMESTAMP) AS InvoiceDate")
+    tracks = spark.createDataFrame([(1, "B, A / C & B"), (2, "A/B/C"), (3, " , & "), (4, "D")], "TrackId int, Composer string")
+    rows = royalties.composer_royalties(lines, invoices, tracks).collect()
+    # 100 cents are 34 + 33 + 33; -50 cents are -17 each and one cent back to the first.
+    assert {r.composer: (r.track_count, str(r.amount)) for r in rows} == {
+        "A": (2, "0.17"), "B": (2, "0.17"), "C": (2, "0.16"), None: (2, "2.08"), "D": (1, "0.00")
+    }
+    assert {str(r.quarter) for r in rows} == {"2024-04-01"}
