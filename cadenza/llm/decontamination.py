@@ -36,7 +36,8 @@ FEWEST = 4  # items with fewer words are left out
 SHARED = 10  # text in more items than this is weak evidence
 BLOCK_WORDS = 500_000
 SCAN_BYTES = 4 << 20
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Thai, Lao, Myanmar, Khmer, Japanese syllables and Chinese characters; ranges are cheaper than script names.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}])"
 RESULT = "doc_id bigint, item_id bigint, doc_word bigint, item_word bigint, words bigint, agreeing bigint, weak boolean"
 
 
