@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cadenza.plans import activity, approx, learning
@@ -188,3 +189,14 @@ def test_later_invoices_do_not_change_scores(spark, sf0001):
     assert all(a == b and abs(x - y) < 1e-6 for (a, x), (b, y) in zip(*scores))
     assert learning.predict_repeat_buyers(invoices.limit(0)).count() == 0
     assert {r.score for r in learning.predict_repeat_buyers(invoices, datetime.datetime(2021, 1, 3)).collect()} == {0.0}
+
+
+def test_repeat_buyers_after_a_table_was_observed(spark):
+    """Observing metrics gives the session a part that cannot be sent to tasks; scoring must not need it."""
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1))).collect()
+    # Made-up invoices: every customer buys in January, those with even ids also each later month.
+    months = [(c, m) for c in range(20) for m in range(1, 13) if m == 1 or c % 2 == 0]
+    invoices = spark.createDataFrame([(i, c, datetime.datetime(2024, m, 1 + c)) for i, (c, m) in enumerate(months)], "InvoiceId bigint, CustomerId bigint, InvoiceDate timestamp_ntz")
+    scores = {r.customer_id: r.score for r in learning.predict_repeat_buyers(invoices).collect()}
+    assert sorted(scores) == list(range(20))
+    assert min(s for c, s in scores.items() if c % 2 == 0) > 0.5 > max(s for c, s in scores.items() if c % 2)
