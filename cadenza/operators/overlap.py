@@ -1,60 +1,52 @@
-"""For each set, the k most similar other sets, exact, without pairing all sets.
-
-Similarity is the share of common members among all members of two sets. Members are split by the
-number of sets that hold them:
-
-1. Members of at most `busy` sets pair those sets; the pairs are counted, combined map-side. No
-   such member gives more than `busy` squared pairs.
-2. The few busier members would pair nearly all sets with each other, so they pair none. Each set
-   keeps a list of its busy members, and what two lists have in common is added to step 1's pairs.
-3. What is left are sets that share busy members alone. Among sets with the same list, smaller ones
-   are more similar to any other set. So the k + 1 smallest of each list are enough: if one of them
-   is the set itself, or a pair of step 1 with even more in common, the answer is not affected.
+"""For each set, the k most similar other sets, exact.
+
+Similarity is the share of common members among all members of two sets. Common members are counted
+block by block (see cadenza.operators.shared). Each task returns the k best sets of one block for
+every set of another; the best of all blocks are chosen from those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.relational import top_per_group
-from cadenza.sources.store import stored
+from cadenza.operators.shared import BLOCK, shared_members
+
+ROWS_AT_ONCE = 500
+
+
+def _most_similar(k: int, min_shared: int):
+    """Picks, for each row, the k columns of largest similarity; of equal ones the first."""
+
+    def pick(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(shared), ROWS_AT_ONCE):
+            counts = shared[start : start + ROWS_AT_ONCE]
+            either = size_a[start : start + ROWS_AT_ONCE, None] + size_b - counts
+            likeness = np.where(counts >= min_shared, counts / np.maximum(either, 1), 0)
+            least = np.partition(likeness, -k, axis=1)[:, -k, None] if k < likeness.shape[1] else 0
+            row, column = np.nonzero((likeness >= least) & (likeness > 0))
+            order = np.lexsort((column, -likeness[row, column], row))
+            row, column = row[order], column[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            yield row[best] + start, column[best]
 
-NAMES = ("a", "b")
+    return pick
 
 
-def most_similar_sets(members: DataFrame, k: int, min_shared: int = 2, busy: int = 1000) -> DataFrame:
+def most_similar_sets(members: DataFrame, k: int, min_shared: int = 2, block: int = BLOCK) -> DataFrame:
     """`a`, `b`, `shared`, `similarity` and `rank` of the k sets `b` most similar to each set `a`; ties by smaller `b`.
 
     `members` has a set and a member column; repeated and null rows change nothing. Pairs with fewer
-    than `min_shared` (at least 1) common members do not count.
+    than `min_shared` (at least 1) common members do not count. A task compares up to about `block`
+    sets with as many others.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     named = members.toDF("item", "member").where("item IS NOT NULL AND member IS NOT NULL").distinct()
-    rows = stored(named, "set-members")
-    # Stored, so that the joins below have no grouping under them and a busy member can be split.
-    crowded = stored(rows.groupBy("member").count().where(F.col("count") > busy).select("member"), "busy-members")
-    lists = rows.join(crowded, "member", "left_semi").groupBy("item").agg(F.array_sort(F.collect_list("member")).alias("busy"))
-    sizes = rows.groupBy("item").agg(F.count("member").alias("size")).join(lists, "item", "left")
-    sets = stored(sizes.withColumn("busy", F.coalesce("busy", F.array().cast(lists.schema["busy"].dataType))), "set-sizes")
-
-    def side(name: str) -> DataFrame:
-        return sets.select(*(F.col(c).alias(f"{c}_{name}" if c != "item" else name) for c in sets.columns))
-
-    quiet = rows.join(crowded, "member", "left_anti")
-    pairs = quiet.withColumnRenamed("item", "a").join(quiet.withColumnRenamed("item", "b"), "member").where("a < b").groupBy(*NAMES).count()
-    counted = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.col("count") + F.size(F.array_intersect("busy_a", "busy_b")))
-    found = counted.select(*NAMES, "size_a", "size_b", "shared")
-    found = found.union(found.select("b", "a", "size_b", "size_a", "shared"))
-
-    order = [F.col("size_b"), F.col("b")]
-    smallest = top_per_group(side("b").where(F.size("busy_b") >= min_shared), ["busy_b"], order, False, k + 1)
-    kinds = sets.select("busy").distinct().where(F.size("busy") >= min_shared).select("busy", F.explode("busy").alias("member"))
-    alike = kinds.withColumnRenamed("busy", "busy_a").join(kinds.withColumnRenamed("busy", "busy_b"), "member").groupBy("busy_a", "busy_b").agg(F.count("member").alias("shared"))
-    alone = side("a").join(alike.where(F.col("shared") >= min_shared), "busy_a").join(smallest, "busy_b").where("a <> b")
-    # A pair found both ways has more in common than its busy members alone.
-    every = found.union(alone.select(*NAMES, "size_a", "size_b", "shared")).groupBy(*NAMES, "size_a", "size_b").agg(F.max("shared").alias("shared"))
-    scored = every.where(F.col("shared") >= min_shared).select(*NAMES, "shared", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity"))
+    found = shared_members(named, _most_similar(k, min_shared), block)
+    scored = found.select("a", "b", "shared", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity"))
     best = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from cadenza.operators.overlap import most_similar_sets
+from cadenza.operators.shared import shared_members
 from cadenza.plans import baskets
 from oracle import assert_same_rows, run_sql
 
@@ -37,3 +38,19 @@ def test_one_buyer_of_everything_pairs_nothing(spark):
     rows = spark.range(3000).selectExpr("id AS item", "-1L AS member").union(spark.range(3000).selectExpr("id", "id div 2"))
     got = most_similar_sets(rows, 10)
     assert got.count() == 3000 and got.where("shared = 2 AND similarity = 1").count() == 3000
+
+
+def test_sets_with_many_busy_members_give_only_the_best_pairs(spark):
+    # 400 sets of 60 members that half of the sets hold: nearly every two sets share some.
+    rows = spark.range(400).selectExpr("id AS item", "explode(sequence(0, 119)) AS member").where("xxhash64(item, member) % 2 = 0")
+
+    def first_column(shared, size_a, size_b):
+        row = (shared[:, 0] > 0).nonzero()[0]
+        yield row, row * 0
+
+    found = shared_members(rows, first_column, 100).collect()
+    assert 0 < len(found) <= 400 * 5
+    members = {}
+    for r in rows.collect():
+        members.setdefault(r["item"], set()).add(r["member"])
+    assert all(r.shared == len(members[r.a] & members[r.b]) and (r.size_a, r.size_b) == (len(members[r.a]), len(members[r.b])) for r in found)
