@@ -14,20 +14,25 @@ holding both. The k pairs with the largest counts are found like this:
 Every basket takes part in step 3; only items that cannot reach the top k are
 left out of the pairing. If the data make L small the pruning weakens, but the
 result stays exact. A very large basket is cut into tiles, and different tasks
-pair its tiles.
+pair its tiles. Where baskets hold so many candidates that their pairs far outnumber
+them, the pairs are counted in blocks (see cadenza.operators.shared), with the same result.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.relational import top_k
+from cadenza.operators.shared import BLOCK, shared_members
 from cadenza.sources.store import stored
 
 TILE = 1000
+PAIRS_TO_JOIN = 10_000_000
 
 
 def pairs_within(rows: DataFrame, group: list[str], item: str, a: str, b: str) -> DataFrame:
@@ -58,6 +63,30 @@ def _pair_counts(baskets: DataFrame, basket: str, item: str, a: str, b: str) ->
     )
 
 
+def _at_least(bound: int):
+    """Picks every pair with `bound` or more common members."""
+
+    def pick(shared: np.ndarray, *_: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(shared), 500):
+            row, column = np.nonzero(shared[start : start + 500] >= bound)
+            yield row + start, column
+
+    return pick
+
+
+def _frequent_pairs(baskets: DataFrame, basket: str, item: str, a: str, b: str, bound: int) -> DataFrame:
+    """The pairs a < b found together in at least `bound` (1 or more) baskets."""
+    sizes = baskets.groupBy(basket).count()
+    rows, pairs = sizes.agg(F.sum("count"), F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2)).first()
+    blocks = math.ceil(baskets.select(item).distinct().count() / BLOCK)
+    # Each block meets every other one, so counting in blocks moves all rows once per block.
+    if pairs > max(PAIRS_TO_JOIN, 4 * rows * blocks):
+        found = shared_members(baskets.select(item, basket), _at_least(bound)).where("a < b")
+        return found.select(F.col("a").alias(a), F.col("b").alias(b), F.col("shared").alias("pair_count"))
+    together = pairs_within(baskets, [basket], item, a, b)
+    return together.groupBy(a, b).agg(F.count(F.lit(1)).alias("pair_count")).filter(F.col("pair_count") >= F.lit(bound))
+
+
 def top_cooccurring_pairs(
     rows: DataFrame, basket: str, item: str, k: int, a: str = "item_a", b: str = "item_b", seed_items: int | None = None
 ) -> DataFrame:
@@ -80,6 +109,5 @@ def top_cooccurring_pairs(
     bound = int(kth["c"])
 
     candidates = support.filter(F.col("support") >= F.lit(bound)).select(item)
-    together = pairs_within(baskets.join(candidates, item), [basket], item, a, b)
-    pairs = together.groupBy(a, b).agg(F.count(F.lit(1)).alias("pair_count")).filter(F.col("pair_count") >= F.lit(bound))
+    pairs = _frequent_pairs(stored(baskets.join(candidates, item), "candidates"), basket, item, a, b, bound)
     return top_k(pairs, [F.col("pair_count").desc(), F.col(a).asc(), F.col(b).asc()], k)

@@ -68,6 +68,14 @@ def test_top_pairs_do_not_depend_on_tiles(spark, monkeypatch):
     assert tiled == [tuple(r) for r in top_cooccurring_pairs(rows, "basket", "item", 30).collect()]
 
 
+def test_pairs_counted_in_blocks_are_those_of_a_join(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id % 20 AS basket", "(id * id + id DIV 7) % 90 AS item")
+    joined = [tuple(r) for r in top_cooccurring_pairs(rows, "basket", "item", 30).collect()]
+    monkeypatch.setattr(pairs, "PAIRS_TO_JOIN", 0)
+    monkeypatch.setattr(pairs, "pairs_within", None)  # many pairs must not become rows
+    assert joined == [tuple(r) for r in top_cooccurring_pairs(rows, "basket", "item", 30).collect()]
+
+
 def test_top_k_and_top_per_group_keep_ties_only_when_asked(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 2, 5), ("a", 3, 4), ("b", 4, 1)], "g string, id int, v int")
     assert [r["id"] for r in top_k(df, [F.col("v").desc(), F.col("id").asc()], 2).collect()] == [1, 2]
