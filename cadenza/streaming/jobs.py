@@ -4,12 +4,13 @@ Exactly-once rests on three pieces:
 
 * the streaming source and its checkpoint record which files each micro-batch
   read, so a restart resumes where the last committed batch ended;
-* re-delivered copies are removed by Spark's streaming de-duplication, whose
-  state (every key seen) lives in the checkpoint; on a large cluster use the
-  RocksDB state store (`use_rocksdb_state`) so that state can exceed memory;
+* re-delivered copies are dropped by comparing each batch with the rows of all
+  earlier ones, which are kept as Parquet files in the checkpoint (`new_rows`),
+  so what has been seen may be far larger than memory. Only
+  `stream_dedup_invoices` uses Spark's own streaming de-duplication, whose state
+  is in memory unless it is moved to RocksDB (`use_rocksdb_state`);
 * results go to keyed tables through `foreachBatch`, and every write is
-  idempotent: aggregates are emitted as absolute values (update mode) and
-  upserted by key, and per-batch outputs are written to a folder named by the
+  idempotent: aggregates are emitted as absolute values and upserted by key, and per-batch outputs are written to a folder named by the
   batch id, so replaying a batch after a failure rewrites the same rows.
 
 Every job returns its `StreamingQuery`; `run_to_end` drives a query started
@@ -106,9 +107,33 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     return read_upserted(spark, target)
 
 
-# ---------------------------------------------------------------- keyed running aggregates
+# ---------------------------------------------------------------- what earlier batches left
+
+
+def _batches(spark: SparkSession, folder: str, schema: T.StructType, first: int, last: int) -> DataFrame:
+    """The rows that batches `first` to `last` stored in `folder`."""
+    if not folder_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(folder)
+    return rows.where(F.col("batch").between(first, last)).drop("batch")
+
+
+def _store_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Store what one batch leaves in `folder`, replacing it if the batch is replayed; return it as read from there."""
+    path = os.path.join(folder, f"batch={batch_id}")
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def new_rows(batch: DataFrame, batch_id: int, folder: str, key: str) -> DataFrame:
+    """The rows of `batch` whose `key` has not arrived before, each once. `folder` keeps them for later batches."""
+    seen = _batches(batch.sparkSession, folder, batch.schema, 0, batch_id - 1).select(F.col(key).alias("_seen"))
+    rows = batch.dropDuplicates([key]).join(seen, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+    return _store_batch(rows, folder, batch_id)
+
+
+# ---------------------------------------------------------------- keyed running aggregates
+
 def stream_revenue_by_country(
     invoices: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
@@ -234,29 +259,37 @@ def stream_match_invoice_lines(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append each sold line once, as soon as both the line and its invoice have arrived, to a Parquet table.
+    """Store each sold line once, as soon as both the line and its invoice have arrived.
 
-    Either stream may run ahead: rows without a partner wait in state, which the checkpoint keeps
-    across restarts. Re-delivered copies are dropped first. Nothing is ever too late, so state
-    grows with both streams; keep it in RocksDB on a cluster.
+    Either stream may run ahead: the checkpoint keeps the rows of both, so a new line meets every
+    invoice so far, and a new invoice every earlier line. Re-delivered copies are dropped first.
+    Nothing is ever too late. Each micro-batch writes `target/batch=<id>`, replacing it on replay.
     """
-    sold = lines.dropDuplicates(["InvoiceLineId"]).select(
-        F.col("InvoiceLineId").alias("invoice_line_id"),
-        F.col("InvoiceId").alias("invoice_id"),
-        F.col("TrackId").alias("track_id"),
-        F.col("UnitPrice").alias("unit_price"),
-        F.col("Quantity").alias("quantity"),
-    )
-    billed = invoices.dropDuplicates(["InvoiceId"]).select(
-        F.col("InvoiceId").alias("invoice_id"),
-        F.col("CustomerId").alias("customer_id"),
-        F.col("InvoiceDate").alias("invoice_date"),
-        F.col("BillingCountry").alias("billing_country"),
-    )
-    matched = sold.join(billed, "invoice_id").select(
-        "invoice_line_id", "invoice_id", "customer_id", "invoice_date", "billing_country", "track_id", "unit_price", "quantity"
-    )
-    return _start(matched, checkpoint, "append", available_now, processing_time, format="parquet", path=target)
+    sold = lines.select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity")
+    billed = invoices.select("InvoiceId", "CustomerId", "InvoiceDate", "BillingCountry")
+    arrived = sold.withColumn("is_line", F.lit(True)).unionByName(billed.withColumn("is_line", F.lit(False)), allowMissingColumns=True)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        line_dir, invoice_dir = (os.path.join(checkpoint, name) for name in ("lines", "invoices"))
+        new_lines = new_rows(batch.where("is_line").select(*sold.columns), batch_id, line_dir, "InvoiceLineId")
+        new_invoices = new_rows(batch.where("NOT is_line").select(*billed.columns), batch_id, invoice_dir, "InvoiceId")
+        earlier_lines = _batches(spark, line_dir, new_lines.schema, 0, batch_id - 1)
+        all_invoices = _batches(spark, invoice_dir, new_invoices.schema, 0, batch_id)
+        matched = new_lines.join(all_invoices, "InvoiceId").unionByName(earlier_lines.join(new_invoices, "InvoiceId"))
+        _store_batch(matched.select(*(F.col(c).alias(name) for c, name in MATCHED_COLUMNS.items())), target, batch_id)
+
+    return _start(arrived, checkpoint, "append", available_now, processing_time, batch=sink)
+
+
+MATCHED_COLUMNS = {
+    "InvoiceLineId": "invoice_line_id", "InvoiceId": "invoice_id", "CustomerId": "customer_id", "InvoiceDate": "invoice_date",
+    "BillingCountry": "billing_country", "TrackId": "track_id", "UnitPrice": "unit_price", "Quantity": "quantity",
+}
+
+
+def read_matched_lines(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).select(*MATCHED_COLUMNS.values())
 
 
 # ---------------------------------------------------------------- CSV ingestion with quarantine

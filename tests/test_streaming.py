@@ -142,3 +142,23 @@ def test_lines_and_invoices_wait_for_each_other(spark, scratch_dir):
     assert run(lines.filter("InvoiceLineId <= 3").union(unknown), invoices.filter("InvoiceId = 10")) == ({1: 1}, 1)
     assert run(lines.filter("InvoiceLineId <= 2"), invoices.filter("InvoiceId <> 14")) == ({1: 1, 2: 2, 3: 2}, 3)  # lines again
     assert run(lines.filter("InvoiceLineId > 3"), invoices) == ({1: 1, 2: 2, 3: 2, 4: 3, 5: 4}, 5)  # invoices again
+
+
+def test_waiting_lines_and_invoices_are_not_held_in_memory(spark, scratch_dir):
+    t = frames(spark)
+    lines, invoices, cp, out = (os.path.join(scratch_dir, d) for d in ("lines", "invoices", "cp", "out"))
+
+    def run():
+        sold, billed = streaming.line_stream(spark, lines), streaming.invoice_stream(spark, invoices)
+        streaming.run_to_end(streaming.stream_match_invoice_lines(sold, billed, out, cp))
+        return _multiset(streaming.read_matched_lines(spark, out))
+
+    _land(t["invoice_lines"].filter("InvoiceLineId <= 3"), lines)
+    _land(t["invoices"], invoices)
+    run()
+    _land(t["invoice_lines"], lines)
+    first = run()
+    for name in ("1", ".1.crc"):  # as if stopped before the second batch was committed
+        os.remove(os.path.join(cp, "commits", name))
+    assert run() == first and len(first) == 5
+    assert not os.path.exists(os.path.join(cp, "state"))
