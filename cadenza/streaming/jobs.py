@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -134,6 +134,52 @@ def new_rows(batch: DataFrame, batch_id: int, folder: str, key: str) -> DataFram
 
 # ---------------------------------------------------------------- keyed running aggregates
 
+# Every so many batches all sums are stored, so a batch has no more than that many to add up.
+WHOLE_SUMS_EVERY = 16
+
+
+def _changed_sums(added: DataFrame, batch_id: int, folder: str, group: str) -> DataFrame:
+    """The new `line_count` and `exact` of each group that `added` holds, all earlier batches included."""
+    since = max(0, batch_id - 1) // WHOLE_SUMS_EVERY * WHOLE_SUMS_EVERY
+    added = added.select(group, "line_count", F.col("exact").cast("decimal(38,2)").alias("exact"))
+    before = _batches(added.sparkSession, folder, added.schema, since, batch_id - 1)
+    whole = batch_id % WHOLE_SUMS_EVERY == 0
+    if not whole:
+        added = _store_batch(added, folder, batch_id)
+    sums = (
+        added.withColumn("changed", F.lit(True))
+        .unionByName(before.withColumn("changed", F.lit(False)))
+        .groupBy(group)
+        .agg(F.sum("line_count").alias("line_count"), F.sum("exact").alias("exact"), F.max("changed").alias("changed"))
+    )
+    if whole:
+        sums = _store_batch(sums, folder, batch_id)
+    return sums.where("changed").drop("changed")
+
+
+def running_sums_sink(
+    target: str,
+    checkpoint: str,
+    key: str,
+    group: str,
+    value: Column,
+    shape: Callable[[DataFrame], DataFrame],
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+):
+    """foreachBatch function: add rows with a new `key` to the count and the sum of `value` of their group.
+
+    `enrich` may add columns to the new rows. The groups that changed are upserted by the first column of `shape`.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = enrich(new_rows(batch, batch_id, os.path.join(checkpoint, "seen"), key))
+        added = rows.groupBy(group).agg(F.count(F.lit(1)).alias("line_count"), F.sum(value).alias("exact"))
+        shaped = shape(_changed_sums(added, batch_id, os.path.join(checkpoint, "sums"), group))
+        upsert_batch(batch.sparkSession, target, shaped, shaped.columns[0])
+
+    return sink
+
+
 def stream_revenue_by_country(
     invoices: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
@@ -157,21 +203,13 @@ def stream_track_revenue(
     lines: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Line count and exact revenue per TrackId, kept current as lines arrive."""
-    sums = (
-        lines.dropDuplicates(["InvoiceLineId"])
-        .groupBy("TrackId")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum(line_revenue()).alias("exact"))
-    )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            F.col("TrackId").alias("track_id"),
-            F.col("line_count").cast("bigint"),
-            report_money("exact").alias("total_revenue"),
-        )
+    def shape(sums: DataFrame) -> DataFrame:
+        return sums.select(F.col("TrackId").alias("track_id"), "line_count", report_money("exact").alias("total_revenue"))
 
-    sink = keyed_upsert_sink(target, "track_id", shape)
-    return _start(sums, checkpoint, "update", available_now, processing_time, batch=sink)
+    sink = running_sums_sink(target, checkpoint, "InvoiceLineId", "TrackId", line_revenue(), shape)
+    arrived = lines.select("InvoiceLineId", "TrackId", "UnitPrice", "Quantity")
+    return _start(arrived, checkpoint, "append", available_now, processing_time, batch=sink)
 
 
 def stream_customer_segments(

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import customers, sales
@@ -162,3 +163,28 @@ def test_waiting_lines_and_invoices_are_not_held_in_memory(spark, scratch_dir):
         os.remove(os.path.join(cp, "commits", name))
     assert run() == first and len(first) == 5
     assert not os.path.exists(os.path.join(cp, "state"))
+
+
+# Streams of running sums, and what arrives in them.
+RUNNING_SUMS = {
+    "stream_track_revenue": ("invoice_lines", "line_stream"),
+}
+
+
+@pytest.mark.parametrize("name", RUNNING_SUMS)
+def test_running_sums_are_kept_in_files_and_do_not_depend_on_the_batches(spark, scratch_dir, monkeypatch, name):
+    monkeypatch.setattr(streaming, "WHOLE_SUMS_EVERY", 2)
+    t = frames(spark)
+    table, source, *catalogue = RUNNING_SUMS[name]
+    landing, key = os.path.join(scratch_dir, "land"), t[table].columns[0]
+    ids = sorted(r[0] for r in t[table].select(key).distinct().collect())
+    for some in (ids[:2], ids[1:3], ids[3:], ids):  # some rows arrive again and again
+        _land(t[table].filter(F.col(key).isin(some)).coalesce(1), landing)
+    results = []
+    for files in (1, None):
+        cp, out = (os.path.join(scratch_dir, f"{d}-{files}") for d in ("cp", "out"))
+        arrived = getattr(streaming, source)(spark, landing, files)
+        streaming.run_to_end(getattr(streaming, name)(arrived, *(t[c] for c in catalogue), out, cp))
+        results.append(_multiset(streaming.read_result(spark, out)))
+        assert not os.path.exists(os.path.join(cp, "state"))
+    assert results[0] == results[1] != []
