@@ -184,19 +184,13 @@ def stream_revenue_by_country(
     invoices: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Revenue per billing country as stored (NULL its own group), kept current as invoices arrive."""
-    sums = (
-        invoices.dropDuplicates(["InvoiceId"])
-        .groupBy("BillingCountry")
-        .agg(F.sum(money("Total")).alias("exact"))
-    )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            F.col("BillingCountry").alias("billing_country"), report_money("exact").alias("total_revenue")
-        )
+    def shape(sums: DataFrame) -> DataFrame:
+        return sums.select(F.col("BillingCountry").alias("billing_country"), report_money("exact").alias("total_revenue"))
 
-    sink = keyed_upsert_sink(target, "billing_country", shape)
-    return _start(sums, checkpoint, "update", available_now, processing_time, batch=sink)
+    sink = running_sums_sink(target, checkpoint, "InvoiceId", "BillingCountry", money("Total"), shape)
+    arrived = invoices.select("InvoiceId", "BillingCountry", "Total")
+    return _start(arrived, checkpoint, "append", available_now, processing_time, batch=sink)
 
 
 def stream_track_revenue(

@@ -168,6 +168,7 @@ def test_waiting_lines_and_invoices_are_not_held_in_memory(spark, scratch_dir):
 # Streams of running sums, and what arrives in them.
 RUNNING_SUMS = {
     "stream_track_revenue": ("invoice_lines", "line_stream"),
+    "stream_revenue_by_country": ("invoices", "invoice_stream"),
 }
 
 
