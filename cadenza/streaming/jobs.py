@@ -215,22 +215,18 @@ def stream_customer_segments(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Each customer's exact spend, invoice count and tier, updated as invoices arrive."""
-    sums = (
-        invoices.dropDuplicates(["InvoiceId"])
-        .groupBy("CustomerId")
-        .agg(F.sum(money("Total")).alias("exact"), F.count(F.lit(1)).alias("purchase_count"))
-    )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(
+    def shape(sums: DataFrame) -> DataFrame:
+        return sums.select(
             F.col("CustomerId").alias("customer_id"),
             report_money("exact").alias("total_revenue"),
-            F.col("purchase_count").cast("bigint"),
+            F.col("line_count").alias("purchase_count"),
             spend_tier("exact", cuts).alias("segment"),
         )
 
-    sink = keyed_upsert_sink(target, "customer_id", shape)
-    return _start(sums, checkpoint, "update", available_now, processing_time, batch=sink)
+    sink = running_sums_sink(target, checkpoint, "InvoiceId", "CustomerId", money("Total"), shape)
+    arrived = invoices.select("InvoiceId", "CustomerId", "Total")
+    return _start(arrived, checkpoint, "append", available_now, processing_time, batch=sink)
 
 
 def stream_genre_revenue(

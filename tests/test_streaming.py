@@ -169,6 +169,7 @@ def test_waiting_lines_and_invoices_are_not_held_in_memory(spark, scratch_dir):
 RUNNING_SUMS = {
     "stream_track_revenue": ("invoice_lines", "line_stream"),
     "stream_revenue_by_country": ("invoices", "invoice_stream"),
+    "stream_customer_segments": ("invoices", "invoice_stream"),
 }
 
 
