@@ -242,18 +242,15 @@ def stream_genre_revenue(
     catalogue = tracks.select("TrackId", "GenreId").join(
         genres.select("GenreId", F.col("Name").alias("genre_name")), "GenreId"
     )
-    sums = (
-        lines.dropDuplicates(["InvoiceLineId"])
-        .join(catalogue, "TrackId")
-        .groupBy("genre_name")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum(line_revenue()).alias("exact"))
-    )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select("genre_name", F.col("line_count").cast("bigint"), report_money("exact").alias("total_revenue"))
+    def shape(sums: DataFrame) -> DataFrame:
+        return sums.select("genre_name", "line_count", report_money("exact").alias("total_revenue"))
 
-    sink = keyed_upsert_sink(target, "genre_name", shape)
-    return _start(sums, checkpoint, "update", available_now, processing_time, batch=sink)
+    sink = running_sums_sink(
+        target, checkpoint, "InvoiceLineId", "genre_name", line_revenue(), shape, lambda rows: rows.join(catalogue, "TrackId")
+    )
+    arrived = lines.select("InvoiceLineId", "TrackId", "UnitPrice", "Quantity")
+    return _start(arrived, checkpoint, "append", available_now, processing_time, batch=sink)
 
 
 # ---------------------------------------------------------------- pass-through and upsert

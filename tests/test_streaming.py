@@ -170,6 +170,7 @@ RUNNING_SUMS = {
     "stream_track_revenue": ("invoice_lines", "line_stream"),
     "stream_revenue_by_country": ("invoices", "invoice_stream"),
     "stream_customer_segments": ("invoices", "invoice_stream"),
+    "stream_genre_revenue": ("invoice_lines", "line_stream", "tracks", "genres"),
 }
 
 
