@@ -400,7 +400,7 @@ def stream_daily_revenue(
     `out_dir/closed`. Every output folder is named by batch id and replaced on
     replay, so restarts neither lose nor double-count an invoice.
     """
-    first = invoices.dropDuplicates(["InvoiceId"])
+    arrived = invoices.select("InvoiceId", "BillingCountry", "InvoiceDate", "Total")
     clock_dir = os.path.join(out_dir, "clock")
     delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
 
@@ -414,9 +414,7 @@ def stream_daily_revenue(
         spark = batch.sparkSession
         seen = earlier(spark, clock_dir, batch_id)
         before = seen.agg(F.max("latest")).first()[0] if seen is not None else None
-        rows = batch.select(
-            "InvoiceId", "BillingCountry", "InvoiceDate", "Total", F.to_date("InvoiceDate").alias("day")
-        ).checkpoint(eager=True)
+        rows = new_rows(batch, batch_id, os.path.join(checkpoint, "seen"), "InvoiceId").withColumn("day", F.to_date("InvoiceDate"))
         if before is not None:
             watermark = _ts(before) - delay
             # Null dates belong to no day; they are neither late nor counted.
@@ -458,7 +456,7 @@ def stream_daily_revenue(
         )
         closed.write.mode("overwrite").parquet(os.path.join(out_dir, "closed", f"batch={batch_id}"))
 
-    return _start(first, checkpoint, "append", available_now, processing_time, batch=sink)
+    return _start(arrived, checkpoint, "append", available_now, processing_time, batch=sink)
 
 
 def read_closed_days(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -124,6 +124,7 @@ def test_daily_revenue_closes_days_and_sets_late_invoices_aside(spark, scratch_d
     totals = {r["day"].isoformat(): (r["invoice_count"], r["total_revenue"]) for r in streaming.read_closed_days(spark, out).collect()}
     assert totals["2024-01-02"] == (1, 1.0)
     assert totals["2024-01-13"] == (2, 2.0)
+    assert not os.path.exists(os.path.join(cp, "state"))  # nothing is held in memory between batches
 
 
 def test_lines_and_invoices_wait_for_each_other(spark, scratch_dir):
