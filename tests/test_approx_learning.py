@@ -11,6 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cadenza.plans import activity, approx, learning
+from fixture import frames
 from oracle import run_sql
 
 
@@ -200,3 +201,21 @@ def test_repeat_buyers_after_a_table_was_observed(spark):
     scores = {r.customer_id: r.score for r in learning.predict_repeat_buyers(invoices).collect()}
     assert sorted(scores) == list(range(20))
     assert min(s for c, s in scores.items() if c % 2 == 0) > 0.5 > max(s for c, s in scores.items() if c % 2)
+
+
+def test_more_ratings_are_dealt_to_more_blocks(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    class Asked(Exception):
+        pass
+
+    def fit(self, ratings):
+        raise Asked(self.getNumUserBlocks(), self.getNumItemBlocks())
+
+    assert [learning.als_blocks(n) for n in (1, 10_000_000, 45_000_000)] == [10, 10, 45]
+    monkeypatch.setattr(ALS, "fit", fit)
+    monkeypatch.setattr(learning, "als_blocks", lambda ratings: 100 + ratings)
+    t = frames(spark)
+    with pytest.raises(Asked) as asked:
+        learning.track_recommendations(t["invoice_lines"], t["invoices"], t["tracks"])
+    assert asked.value.args[0] == asked.value.args[1] > 100
