@@ -49,7 +49,7 @@ def sales_rows(t: Mapping[str, DataFrame]) -> DataFrame:
     lines = t["invoice_lines"].distinct()
     invoices = unique_invoices(t["invoices"], "InvoiceDate", "CustomerId", "BillingCountry").withColumn("known", F.lit(True))
     homes = unique_customers(t["store_customers"], "Country").withColumnRenamed("Country", "home_country")
-    rows = lines.join(invoices, "InvoiceId", "left").join(homes, "CustomerId", "left")
+    rows = lines.join(invoices.join(homes, "CustomerId", "left"), "InvoiceId", "left")
     rows = rows.withColumn("revenue", line_revenue()).join(_catalogue(t), "TrackId", "left")
     names = {
         "InvoiceLineId": "invoice_line_id", "InvoiceId": "invoice_id", "InvoiceDate": "invoice_date", "CustomerId": "customer_id",

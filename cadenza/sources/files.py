@@ -117,12 +117,28 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+# A task that writes to more folders than this sorts the rest of its rows by folder.
+OPEN_FOLDERS = 4
+OPEN_FOLDERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet folder at `path` with `df`."""
+    """Replace the Parquet folder at `path` with `df`.
+
+    With `partition_by` a task keeps a file open in each of a few folders, so it need not hold all of
+    its rows to sort them by folder first.
+    """
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FOLDERS_CONF)
+    conf.set(OPEN_FOLDERS_CONF, str(max(int(before), OPEN_FOLDERS)))
+    try:
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(OPEN_FOLDERS_CONF, before)
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:

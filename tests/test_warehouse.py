@@ -5,10 +5,12 @@ import os
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cadenza.plans import history, privacy, warehouse
 from cadenza.sources.catalogue import create_database, list_tables, replace_table, table_counts
+from cadenza.sources.files import OPEN_FOLDERS_CONF, parquet_sink
 from fixture import frames
 from oracle import assert_same_rows, run_sql
 
@@ -78,6 +80,18 @@ def test_every_line_is_sold_or_quarantined(spark, database):
         assert [r[0] for r in bad.select("invoice_id").collect()] == ([] if rows is t["invoice_lines"] else [999])
 
 
+def test_rows_for_a_few_folders_are_not_sorted_first(spark, scratch_dir):
+    # Spark leaves the sort out while a task may keep this many files open; each row notes the number.
+    noted = F.udf(lambda _: TaskContext.get().getLocalProperty(OPEN_FOLDERS_CONF))
+    before = spark.conf.get(OPEN_FOLDERS_CONF)
+    rows = spark.range(10).select("id", noted("id").alias("files"), (F.col("id") % 2).alias("odd"))
+    parquet_sink(rows, os.path.join(scratch_dir, "split"), ["odd"])
+    stored = spark.read.parquet(os.path.join(scratch_dir, "split"))
+    assert _multiset(stored.select("id", "odd")) == _multiset(rows.select("id", "odd"))
+    assert all(int(r["files"] or 0) >= 2 for r in stored.collect())
+    assert spark.conf.get(OPEN_FOLDERS_CONF) == before
+
+
 def test_every_export_can_be_read_again(spark, scratch_dir):
     c = frames(spark)["store_customers"]
     target = os.path.join(scratch_dir, "history")
