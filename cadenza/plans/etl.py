@@ -197,7 +197,7 @@ def checked_rows(raw: DataFrame, schema: T.StructType, required: Sequence[str] |
     )
 
 
-def _rejected(checked: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+def rejected_rows(checked: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
     return checked.filter(F.col("_reason").isNotNull()).select(
         F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.col("_fields").alias("fields"), F.col("_raw_record").alias("raw_record"), *carry
     )
@@ -212,7 +212,7 @@ def validate_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Split text rows into typed accepted rows and rejected rows with a reason (see `checked_rows`)."""
     checked = checked_rows(raw, schema, required, carry)
-    return checked.filter(F.col("_reason").isNull()).select(*schema.fieldNames()), _rejected(checked, table, carry)
+    return checked.filter(F.col("_reason").isNull()).select(*schema.fieldNames()), rejected_rows(checked, table, carry)
 
 
 def read_text_export(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
@@ -259,7 +259,7 @@ def ingested_table(spark: SparkSession, out_dir: str, table: str, schema: T.Stru
 
 def quarantined_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The rejected rows of one ingested table: table_name, reason, fields and raw_record."""
-    return _rejected(_ingested(spark, out_dir, table, REJECTED).where("NOT accepted"), table)
+    return rejected_rows(_ingested(spark, out_dir, table, REJECTED).where("NOT accepted"), table)
 
 
 # ---------------------------------------------------------------- CSV round trips

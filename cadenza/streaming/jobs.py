@@ -22,14 +22,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.binning import DEFAULT_CUTS, spend_tier
 from cadenza.functions.money import line_revenue, money, report_money
-from cadenza.plans.etl import _all_strings, validate_rows
+from cadenza.plans.etl import _all_strings, checked_rows, rejected_rows
 from cadenza.plans.merge import read_upserted, upsert_batch
 from cadenza.schemas import INVOICE_LINES, INVOICES, STORE_CUSTOMERS
 from cadenza.sources.files import CSV_READ_OPTIONS, folder_exists
@@ -355,14 +355,18 @@ def stream_ingest_invoice_lines(
 
     Each micro-batch writes `target/batch=<id>` and `quarantine/batch=<id>`,
     replacing them if the batch is replayed, so every file lands exactly once.
+    The files are parsed once, and again only for a batch that has rows to reject.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.checkpoint(eager=True)
-        accepted, rejected = validate_rows(
-            rows, INVOICE_LINES, "invoice_lines", carry=["source_file"], required=REQUIRED_LINE_COLUMNS
-        )
-        accepted.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
+        carry = ["source_file"]
+        checked = checked_rows(batch, INVOICE_LINES, REQUIRED_LINE_COLUMNS, carry)
+        rejected = rejected_rows(checked, "invoice_lines", carry)
+        seen = Observation()
+        accepted = checked.observe(seen, F.count("_reason").alias("rejected")).where("_reason IS NULL")
+        accepted.select(*INVOICE_LINES.fieldNames()).write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
+        if not seen.get["rejected"]:
+            rejected = batch.sparkSession.createDataFrame([], rejected.schema)
         rejected.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
 
     return _start(lines_text, checkpoint, "append", available_now, processing_time, batch=sink)

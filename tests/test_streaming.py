@@ -84,6 +84,17 @@ def test_csv_ingest_stream_quarantines_with_file_name(spark, scratch_dir):
     assert all(r["source_file"].endswith("broken.csv") for r in rejected)
 
 
+def test_csv_ingest_stream_keeps_no_second_copy_of_its_input(spark, scratch_dir):
+    watch, cp, out, bad = (os.path.join(scratch_dir, d) for d in ("watch", "cp", "out", "bad"))
+    frames(spark)["invoice_lines"].write.options(**CSV_WRITE_OPTIONS).csv(watch)
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(kept))
+    streaming.run_to_end(streaming.stream_ingest_invoice_lines(streaming.csv_line_stream(spark, watch), out, bad, cp))
+    assert not {name for name in set(os.listdir(kept)) - before if name.startswith("rdd-")}
+    assert _multiset(streaming.read_ingested(spark, out)) == _multiset(frames(spark)["invoice_lines"])
+    assert spark.read.parquet(bad).count() == 0
+
+
 def test_customer_upsert_stream(spark, scratch_dir):
     c = frames(spark)["store_customers"]
     landing, cp, out = (os.path.join(scratch_dir, d) for d in ("land", "cp", "out"))
